@@ -27,7 +27,11 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = {**_COMMON, "mode": "FAILFAST", "nullValue": "", "emptyValue": ""}
+# The parser hands an unquoted empty field over as ``nullValue`` and a quoted one
+# (``""``) as ``emptyValue``; a sentinel that never occurs in data keeps them apart,
+# so the first reads as NULL and the second as an empty string.
+_NULL_SENTINEL = "\u0000"
+READ_OPTIONS = {**_COMMON, "mode": "FAILFAST", "nullValue": _NULL_SENTINEL, "emptyValue": ""}
 WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 
 DAY_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
