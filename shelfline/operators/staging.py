@@ -11,6 +11,8 @@ store_id is never trimmed or case-folded; a trailing space makes another store.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,13 @@ INVENTORY_COLUMNS = ["store_id", "sku", "units_on_hand", "units_in_transit", "sn
 PRODUCT_COLUMNS = ["sku", "product_name", "brand", "category", "pack_size"]
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """Raw sales lines with a transaction id and a sku, renamed and typed."""
+def clean_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw sales lines with a transaction id and a sku, renamed and typed.
+
+    ``keep`` names extra columns carried through unchanged (e.g. ``file_date``).
+    """
     return raw.where(F.col("transaction_id").isNotNull() & F.col("sku").isNotNull()).select(
+        *keep,
         F.col("transaction_id").cast("string"),
         F.col("store_id").cast("string"),
         norm_code("sku").alias("sku"),
@@ -39,18 +45,21 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_sales(raw: DataFrame, key: str = "transaction_id") -> DataFrame:
+def stage_sales(raw: DataFrame, key: str | Sequence[str] = "transaction_id",
+                within: Sequence[str] = ()) -> DataFrame:
     """One row per transaction id: the latest by sold_at (NULL lowest), then the
     remaining columns ascending, NULLs last.
 
     A basket of several lines keeps a single line, and a basket sent again later
-    replaces the earlier copy. ``key`` can widen the grain, e.g. to include sku.
+    replaces the earlier copy. ``key`` can widen the grain, e.g. to include sku;
+    ``within`` stages each group of those columns (e.g. each landed day) on its
+    own and keeps them in the output.
     """
-    cleaned = clean_sales(raw)
-    keys = [key] if isinstance(key, str) else list(key)
+    cleaned = clean_sales(raw, keep=within)
+    keys = [*within, *([key] if isinstance(key, str) else key)]
     rest = [c for c in SALES_COLUMNS if c not in keys and c != "sold_at"]
     order = [F.col("sold_at").desc_nulls_last(), *ascending_nulls_last(rest)]
-    return keep_first(cleaned, keys, order).select(*SALES_COLUMNS)
+    return keep_first(cleaned, keys, order).select(*within, *SALES_COLUMNS)
 
 
 def clean_inventory(raw: DataFrame) -> DataFrame:
@@ -127,9 +136,10 @@ def stage_stream_pos(events: DataFrame) -> DataFrame:
     return keep_first(cleaned, ["transaction_id"], order).select(*STREAM_COLUMNS)
 
 
-def enrich_sales(stg: DataFrame) -> DataFrame:
+def enrich_sales(stg: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged batch sales with exact gross and net amounts (net may be negative)."""
     return stg.select(
+        *keep,
         "transaction_id", "store_id", "sku", "sold_at", "quantity", "unit_price",
         "discount_amount",
         exact_gross("quantity", "unit_price").cast(AMOUNT).alias("gross_amount"),

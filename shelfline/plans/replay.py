@@ -8,12 +8,14 @@ read and every step starts from a short, stored lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators import dimensions as dims
 from shelfline.operators import facts, staging
-from shelfline.operators.history import apply_snapshot, stage_file
+from shelfline.functions.keys import surrogate_key
+from shelfline.operators.dedup import keep_first
+from shelfline.operators.history import apply_snapshot, history_from_files, stage_file
 
 
 def file_days(df: DataFrame, column: str = "file_date") -> list[str]:
@@ -62,9 +64,9 @@ def replay_product_history(spark: SparkSession, raw_products: DataFrame, root: s
     return history.current
 
 
-def replay_sales_fact(spark: SparkSession, raw_sales: DataFrame, raw_products: DataFrame,
-                      root: str) -> DataFrame:
-    """Load the batch sales fact one landed day at a time.
+def load_sales_days(spark: SparkSession, raw_sales: DataFrame, raw_products: DataFrame,
+                    root: str) -> DataFrame:
+    """Load the batch sales fact one landed day at a time, as the daily job does.
 
     Each day is staged alone and its keys looked up against the product history
     as of that day. After the first load only sales strictly newer than the
@@ -93,3 +95,59 @@ def replay_sales_fact(spark: SparkSession, raw_sales: DataFrame, raw_products: D
     if target is None:
         raise ValueError("no sales files to load")
     return target
+
+
+def backfill_sales_fact(spark: SparkSession, raw_sales: DataFrame,
+                        raw_products: DataFrame) -> DataFrame:
+    """The fact that :func:`load_sales_days` leaves behind, computed in one pass.
+
+    * Each landed day is staged alone: the dedup window is partitioned by
+      ``(file_date, transaction_id)``.
+    * The high-water mark before day d is the running maximum of the latest sale
+      time of all earlier days (a load only ever adds rows newer than the mark, so
+      the mark after a load is the larger of the old mark and the day's latest
+      sale). Day d keeps rows strictly newer than it; while the mark is still NULL
+      (first load) every row is kept.
+    * Upserting in day order leaves, per sales key, the row of the latest day that
+      loaded it.
+    * A day's rows take the product version open at that day's midnight, i.e. the
+      version current after applying all product files up to that day.
+
+    Everything is a window or a join over the whole table: no per-day jobs and no
+    driver loop, so it scales with the cluster rather than with the number of days.
+    The per-day marks are one row per landed day and are broadcast.
+    """
+    stg = staging.stage_sales(raw_sales, within=["file_date"])
+    marks = stg.groupBy("file_date").agg(F.max("sold_at").alias("day_max")).select(
+        "file_date",
+        F.max("day_max").over(
+            Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("mark"),
+    )
+    loaded = stg.join(F.broadcast(marks), "file_date").where(
+        F.col("mark").isNull() | (F.col("sold_at") > F.col("mark")))
+    enriched = staging.enrich_sales(loaded, keep=["file_date"])
+
+    versions = dims.dim_product(history_from_files(raw_products)).select(
+        F.col("sku").alias("v_sku"), "product_key", "valid_from", "valid_to")
+    at = F.col("file_date").cast("timestamp")
+    as_of = (
+        (F.col("sku") == F.col("v_sku")) & (F.col("valid_from") <= at)
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    )
+    calendar = F.broadcast(dims.dim_date(dims.date_spine(spark)).select(
+        F.col("date").alias("__day"), "date_key"))
+    fact = (
+        enriched.join(versions, as_of, "left")
+        .join(calendar, F.to_date("sold_at") == F.col("__day"), "left")
+        .select(
+            "file_date",
+            surrogate_key("transaction_id", "sku").alias("sales_key"),
+            "product_key",
+            F.when(F.col("store_id").isNotNull(), surrogate_key("store_id")).alias("store_key"),
+            "date_key", "sold_at", "quantity", "gross_amount",
+            F.col("discount_amount").cast("decimal(38,9)").alias("discount_amount"),
+            "net_amount",
+        )
+    )
+    return keep_first(fact, ["sales_key"], [F.col("file_date").desc()]).drop("file_date")
