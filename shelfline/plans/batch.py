@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.keys import surrogate_key
 from shelfline.operators import dimensions as dims
-from shelfline.operators import facts, quality, reports, sketches, staging
+from shelfline.operators import facts, quality, reports, risk_model, sketches, staging
 from shelfline.operators.pos_events import assign_window, parse_events
 from shelfline.plans.star import Star
 from shelfline.session import configure
@@ -257,6 +257,17 @@ def sell_through_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sell_through(s.stg_sales, s.stg_inventory, s.stg_product)
 
 
+def stockout_risk_model(spark: SparkSession, data_dir: str, threshold: int = 20,
+                        horizon: int = 3) -> DataFrame:
+    """Learned chance that each store's product drops below the threshold within
+    ``horizon`` days, scored on its latest snapshot."""
+    s = _star(spark, data_dir)
+    features = risk_model.risk_features(s.stg_inventory, s.stg_sales, threshold, horizon)
+    features = features.checkpoint()  # fitted several times over; cut the lineage once
+    fitted = risk_model.fit_risk_model(features)
+    return risk_model.score_latest(fitted, features)
+
+
 # ---- data tests -----------------------------------------------------------
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
