@@ -282,6 +282,7 @@ FROM (SELECT DISTINCT transaction_id, sku FROM clean_sales)"""
 STORE_ID_UNION = STAR_CTES + "SELECT * FROM store_ids"
 DIM_STORE = STAR_CTES + "SELECT * FROM dim_store"
 DIM_PRODUCT = STAR_CTES + "SELECT * FROM dim_product"
+DIM_DATE = STAR_CTES + "SELECT * FROM dim_date"
 PRODUCT_HISTORY_REPLAY = STAR_CTES + "SELECT * FROM product_history"
 TAGGED_UNION = STAR_CTES + "SELECT * FROM tagged"
 RECONCILE_BATCH_WINS = STAR_CTES + "SELECT * FROM reconciled"
@@ -457,6 +458,7 @@ BY_JOB = {
     "store_id_union": STORE_ID_UNION,
     "dim_store": DIM_STORE,
     "dim_product": DIM_PRODUCT,
+    "dim_date": DIM_DATE,
     "product_history_replay": PRODUCT_HISTORY_REPLAY,
     "tagged_union": TAGGED_UNION,
     "reconcile_batch_wins": RECONCILE_BATCH_WINS,
