@@ -13,7 +13,7 @@ from shelfline.operators import facts, quality, reports, risk_model, sketches, s
 from shelfline.operators.pos_events import assign_window, parse_events
 from shelfline.plans.star import Star
 from shelfline.session import configure
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_table, spread
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -81,7 +81,7 @@ def int_stream_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_pos_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message, accepted or rejected, with its parsed fields."""
     configure(spark)
-    parsed = parse_events(read_table(spark, data_dir, "pos_messages"))
+    parsed = parse_events(spread(read_table(spark, data_dir, "pos_messages")))
     return parsed.select("msg_id", "accepted", "transaction_id", "store_id", "sku", "qty",
                          "price", "event_ts")
 
@@ -89,7 +89,7 @@ def parse_pos_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumbling_window(spark: SparkSession, data_dir: str, size: str = "60 seconds") -> DataFrame:
     """The fixed arrival-time window of each accepted message."""
     configure(spark)
-    parsed = parse_events(read_table(spark, data_dir, "pos_messages"))
+    parsed = parse_events(spread(read_table(spark, data_dir, "pos_messages")))
     return assign_window(parsed.where("accepted"), size=size).select(
         "msg_id", "window_start", "window_end"
     )
@@ -272,17 +272,17 @@ def stockout_risk_model(spark: SparkSession, data_dir: str, threshold: int = 20,
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate values in the star schema's unique columns."""
-    return quality.unique_violations(_star(spark, data_dir).marts())
+    return quality.unique_violations(_star(spark, data_dir).stored_marts())
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every required column."""
-    return quality.null_counts(_star(spark, data_dir).marts())
+    return quality.null_counts(_star(spark, data_dir).stored_marts())
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan foreign-key counts of both batch facts."""
-    return quality.orphan_counts(_star(spark, data_dir).marts())
+    return quality.orphan_counts(_star(spark, data_dir).stored_marts())
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +297,7 @@ def check_net_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirty data tests with failures and pass or fail."""
-    return quality.run_checks(_star(spark, data_dir).marts())
+    return quality.run_checks(_star(spark, data_dir).stored_marts())
 
 
 # ---- sketches -------------------------------------------------------------

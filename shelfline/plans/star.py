@@ -12,15 +12,17 @@ stored. Staging, product history, dimensions and facts follow the lineage
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import dimensions as dims
 from shelfline.operators import facts, staging
 from shelfline.operators.history import history_from_files
 from shelfline.operators.pos_events import accepted_events
-from shelfline.sources.tables import RawTables
+from shelfline.sources.tables import RawTables, spread
 
 
 class Star:
@@ -57,7 +59,9 @@ class Star:
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._events if self._events is not None else accepted_events(self.raw.messages)
+        if self._events is not None:
+            return self._events
+        return accepted_events(spread(self.raw.messages))
 
     @cached_property
     def stg_stream_pos(self) -> DataFrame:
@@ -116,6 +120,39 @@ class Star:
         return facts.fct_sales_unified(self.reconciled, self.dim_product, self.dim_store,
                                        self.dim_date)
 
+    def materialize(self, store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """Compute each mart once, in dependency order, through ``store``.
+
+        ``store(name, df)`` persists a table and returns it read back (a Parquet
+        write, or a checkpoint). The product history and dimensions are stored
+        before the facts, so the facts look their keys up in the stored dimensions
+        and never recompute them. Staged sales and inventory feed several marts, so
+        they are cached (memory, spilling to disk) for the duration; a lost cached
+        block is recomputed from its lineage.
+        """
+        cached = [self.stg_sales.persist(StorageLevel.MEMORY_AND_DISK),
+                  self.stg_inventory.persist(StorageLevel.MEMORY_AND_DISK)]
+        try:
+            out = {"product_snapshot": store("product_snapshot", self.product_history)}
+            out["dim_product"] = store("dim_product", dims.dim_product(out["product_snapshot"]))
+            out["dim_store"] = store("dim_store", self.dim_store)
+            out["dim_date"] = store("dim_date", self.dim_date)
+            keyed = (out["dim_product"], out["dim_store"], out["dim_date"])
+            out["fct_sales"] = store("fct_sales", facts.fct_sales(self.sales_enriched, *keyed))
+            out["fct_inventory"] = store("fct_inventory",
+                                         facts.fct_inventory(self.stg_inventory, *keyed))
+            out["fct_sales_unified"] = store("fct_sales_unified",
+                                             facts.fct_sales_unified(self.tagged, *keyed))
+            return out
+        finally:
+            for df in cached:
+                df.unpersist()
+
+    def stored_marts(self) -> dict[str, DataFrame]:
+        """The marts checkpointed to the shared checkpoint folder, for jobs that read
+        them many times (the data tests)."""
+        return self.materialize(lambda _name, df: df.checkpoint())
+
     def marts(self) -> dict[str, DataFrame]:
         return {
             "dim_product": self.dim_product,

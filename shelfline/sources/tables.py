@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than the cluster has cores.
+
+    Used before CPU-heavy per-row work such as payload parsing: a small table held
+    in one row group would otherwise be parsed by a single task. Large inputs
+    already have many partitions and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 @dataclass(frozen=True)
 class RawTables:
     sales: DataFrame

@@ -33,8 +33,8 @@ def reference_rows(data_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-CASES = [(d, name) for d in data_dirs("sf0.001", "odd") for name in sorted(JOBS)
-         if not (name in SLOW and d.endswith("odd"))]
+CASES = [(d, name) for d in data_dirs("sf0.001", "odd", "sf0.01") for name in sorted(JOBS)
+         if not (name in SLOW and not d.endswith("sf0.001"))]
 
 
 @pytest.mark.parametrize("data_dir,name", CASES, ids=[f"{d.rsplit('/', 1)[-1]}-{n}"
