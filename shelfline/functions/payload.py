@@ -21,8 +21,7 @@ whitespace breaks one of the two wrappers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 REQUIRED_KEYS = ("transaction_id", "store_id", "sku", "qty", "price", "event_ts")
 ID_KEYS = ("transaction_id", "store_id", "sku")
@@ -33,15 +32,14 @@ _ISO_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-_NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _is_numeric(kind: Column) -> Column:
-    return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
+def _q(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _finite(x: Column) -> Column:
-    return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+_NUMERIC_SQL = "({k} IN ('TINYINT','SMALLINT','INT','BIGINT','FLOAT','DOUBLE') OR startswith({k}, 'DECIMAL'))"
 
 
 def parse_payload(df: DataFrame, value: str = "value") -> DataFrame:
@@ -53,87 +51,81 @@ def parse_payload(df: DataFrame, value: str = "value") -> DataFrame:
 
     The work is staged over several projections, each referring to the previous
     one's columns, so every JSON parse and field lookup is computed once per row
-    and each generated method stays small.
+    and each generated method stays small. Each stage is one SQL expression list.
     """
-    base = df.columns
-    text = F.col(value).cast("string")
-    s1 = df.select(
-        "*",
-        F.is_valid_utf8(text).alias("_utf8"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_arr"),
-        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull().alias("_obj"),
+    base = [f"`{c}`" for c in df.columns]
+    keep = ", ".join(base)
+    text = f"CAST(`{value}` AS STRING)"
+    s1 = df.selectExpr(
+        *base,
+        f"is_valid_utf8({text}) AS _utf8",
+        f"try_parse_json(concat('[', {text}, ']')) AS _arr",
+        f"try_parse_json(concat('{{\"v\":', {text}, '}}')) IS NOT NULL AS _obj",
     )
-    s2 = s1.select(
+    s2 = s1.selectExpr(
         *base, "_utf8",
-        (F.col("_arr").isNotNull() & F.col("_obj")
-         & F.try_variant_get("_arr", "$[1]", "variant").isNull()).alias("_single"),
-        F.try_variant_get("_arr", "$[0]", "variant").alias("_doc"),
+        "_arr IS NOT NULL AND _obj AND try_variant_get(_arr, '$[1]') IS NULL AS _single",
+        "try_variant_get(_arr, '$[0]') AS _doc",
     )
-    s3 = s2.select(
+    s3 = s2.selectExpr(
         *base, "_utf8", "_single",
-        F.schema_of_variant("_doc").startswith("OBJECT").alias("_is_obj"),
-        *[F.try_variant_get("_doc", f"$.{k}", "variant").alias(f"_f_{k}") for k in REQUIRED_KEYS],
+        "startswith(schema_of_variant(_doc), 'OBJECT') AS _is_obj",
+        *[f"try_variant_get(_doc, '$.{k}') AS _f_{k}" for k in REQUIRED_KEYS],
     )
-    s4 = s3.select(
+    s4 = s3.selectExpr(
         *base, "_utf8", "_single", "_is_obj",
-        *[F.col(f"_f_{k}") for k in REQUIRED_KEYS],
-        *[F.schema_of_variant(f"_f_{k}").alias(f"_k_{k}") for k in REQUIRED_KEYS],
-        *[F.try_variant_get(f"_f_{k}", "$", "string").alias(f"_s_{k}")
-          for k in ("qty", "price", "event_ts")],
+        *[f"_f_{k}" for k in REQUIRED_KEYS],
+        *[f"schema_of_variant(_f_{k}) AS _k_{k}" for k in REQUIRED_KEYS],
+        *[f"try_variant_get(_f_{k}, '$', 'string') AS _s_{k}" for k in ("qty", "price", "event_ts")],
     )
-
-    qk, pk, tk = F.col("_k_qty"), F.col("_k_price"), F.col("_k_event_ts")
     qty = (
-        F.when(_is_numeric(qk) | (qk == "BOOLEAN"), F.try_variant_get("_f_qty", "$", "bigint"))
-        .when((qk == "STRING") & F.col("_s_qty").rlike(_INTEGER_TEXT),
-              F.trim("_s_qty").try_cast("bigint"))
+        f"CASE WHEN {_NUMERIC_SQL.format(k='_k_qty')} OR _k_qty = 'BOOLEAN' "
+        f"THEN try_variant_get(_f_qty, '$', 'bigint') "
+        f"WHEN _k_qty = 'STRING' AND _s_qty RLIKE {_q(_INTEGER_TEXT)} "
+        f"THEN try_cast(trim(_s_qty) AS BIGINT) END"
+    )
+    price = (
+        f"CASE WHEN {_NUMERIC_SQL.format(k='_k_price')} OR _k_price = 'BOOLEAN' "
+        f"THEN try_variant_get(_f_price, '$', 'double') "
+        f"WHEN _k_price = 'STRING' AND _s_price RLIKE {_q(_DECIMAL_TEXT)} "
+        f"THEN try_cast(trim(_s_price) AS DOUBLE) END"
     )
-    raw_price = (
-        F.when(_is_numeric(pk) | (pk == "BOOLEAN"), F.try_variant_get("_f_price", "$", "double"))
-        .when((pk == "STRING") & F.col("_s_price").rlike(_DECIMAL_TEXT),
-              F.trim("_s_price").try_cast("double"))
+    event_ts = (
+        f"CASE WHEN _k_event_ts = 'STRING' AND _s_event_ts RLIKE {_q(_ISO_TIMESTAMP)} "
+        f"THEN try_cast(_s_event_ts AS TIMESTAMP) END"
     )
-    event_ts = F.when((tk == "STRING") & F.col("_s_event_ts").rlike(_ISO_TIMESTAMP),
-                      F.col("_s_event_ts").try_cast("timestamp"))
-    s5 = s4.select(
+    s5 = s4.selectExpr(
         *base, "_utf8", "_single", "_is_obj",
-        *[F.col(f"_f_{k}").isNull().alias(f"_m_{k}") for k in REQUIRED_KEYS],
-        *[F.when(F.col(f"_k_{k}") == "STRING", F.try_variant_get(f"_f_{k}", "$", "string"))
-          .alias(k) for k in ID_KEYS],
-        qty.alias("qty"),
-        raw_price.alias("_price"),
-        event_ts.alias("event_ts"),
-        (tk == "VOID").alias("_ts_null"),
+        *[f"_f_{k} IS NULL AS _m_{k}" for k in REQUIRED_KEYS],
+        *[f"CASE WHEN _k_{k} = 'STRING' THEN try_variant_get(_f_{k}, '$', 'string') END AS {k}"
+          for k in ID_KEYS],
+        f"{qty} AS qty", f"{price} AS _price", f"{event_ts} AS event_ts",
+        "_k_event_ts = 'VOID' AS _ts_null",
     )
-    price = F.when(_finite(F.col("_price")), F.col("_price"))
-    s6 = s5.select(
+    s6 = s5.selectExpr(
         *base, "_utf8", "_single", "_is_obj", *[f"_m_{k}" for k in REQUIRED_KEYS],
-        *ID_KEYS, "qty", price.alias("price"), "event_ts", "_ts_null",
-    )
-
-    reason = F.when(F.col(value).isNull(), F.lit("empty payload")).when(
-        ~F.col("_utf8"), F.lit("invalid utf-8"))
-    reason = reason.when(~F.col("_single"), F.lit("not a single json value"))
-    reason = reason.when(~F.coalesce(F.col("_is_obj"), F.lit(False)), F.lit("not a json object"))
-    for k in REQUIRED_KEYS:
-        reason = reason.when(F.col(f"_m_{k}"), F.lit(f"missing key {k}"))
-    for k in ID_KEYS:
-        reason = reason.when(F.col(k).isNull(), F.lit(f"{k} is not a string"))
-    reason = (
-        reason.when(F.col("qty").isNull(), F.lit("qty is not an integer"))
-        .when(F.col("price").isNull(), F.lit("price is not a finite number"))
-        .when(F.col("event_ts").isNull() & ~F.col("_ts_null"),
-              F.lit("event_ts is not an ISO 8601 timestamp"))
-    )
-    s7 = s6.select("*", reason.alias("reason"))
-    accepted = F.col("reason").isNull()
-    parsed = F.struct(
-        *[F.col(c) for c in base],
-        accepted.alias("accepted"),
-        F.col("reason"),
-        *[F.when(accepted, F.col(k)).alias(k) for k in (*ID_KEYS, "qty", "price", "event_ts")],
+        *ID_KEYS, "qty",
+        "CASE WHEN NOT isnan(_price) AND abs(_price) != double('inf') THEN _price END AS price",
+        "event_ts", "_ts_null",
     )
+    checks = [
+        (f"`{value}` IS NULL", "empty payload"),
+        ("NOT _utf8", "invalid utf-8"),
+        ("NOT _single", "not a single json value"),
+        ("NOT coalesce(_is_obj, false)", "not a json object"),
+        *[(f"_m_{k}", f"missing key {k}") for k in REQUIRED_KEYS],
+        *[(f"{k} IS NULL", f"{k} is not a string") for k in ID_KEYS],
+        ("qty IS NULL", "qty is not an integer"),
+        ("price IS NULL", "price is not a finite number"),
+        ("event_ts IS NULL AND NOT _ts_null", "event_ts is not an ISO 8601 timestamp"),
+    ]
+    reason = "CASE " + " ".join(f"WHEN {c} THEN {_q(r)}" for c, r in checks) + " END"
+    s7 = s6.selectExpr("*", f"{reason} AS reason")
+    fields = ", ".join(f"CASE WHEN reason IS NULL THEN {k} END AS {k}"
+                       for k in (*ID_KEYS, "qty", "price", "event_ts"))
     # Emit the result through a generator: the optimizer does not push filters on
     # generator output below the generator, so a later filter on ``accepted``
     # cannot re-inline (and re-evaluate) the whole parse into one huge predicate.
-    return s7.select(F.inline(F.array(parsed)))
+    return s7.selectExpr(
+        f"inline(array(struct({keep}, reason IS NULL AS accepted, reason, {fields})))"
+    )
