@@ -429,6 +429,47 @@ LANDING_ARRIVAL_INGEST = LANDING_PARTITION_WRITE
 RAW_FULL_REFRESH_LOAD = (f"SELECT {_RAW_SALES_COLS} FROM raw_sales "
                          f"WHERE file_date = (SELECT max(file_date) FROM raw_sales)")
 
+FCT_SALES_INCREMENTAL_REPLAY = STAR_CTES + f"""
+, day_clean AS (
+  SELECT file_date, transaction_id, store_id, upper({_trim('sku')}) AS sku, qty AS quantity,
+         unit_price, discount AS discount_amount, {_utc('sold_at')} AS sold_at
+  FROM raw_sales WHERE transaction_id IS NOT NULL AND sku IS NOT NULL
+),
+day_staged AS (
+  SELECT * EXCLUDE rn FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_date, transaction_id ORDER BY
+      sold_at DESC NULLS LAST, store_id ASC NULLS LAST, sku ASC NULLS LAST,
+      quantity ASC NULLS LAST, unit_price ASC NULLS LAST, discount_amount ASC NULLS LAST) AS rn
+    FROM day_clean) WHERE rn = 1
+),
+day_marks AS (
+  SELECT file_date, max(day_max) OVER (ORDER BY file_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM (SELECT file_date, max(sold_at) AS day_max FROM day_staged GROUP BY file_date)
+),
+day_loaded AS (
+  SELECT s.* FROM day_staged s JOIN day_marks m USING (file_date)
+  WHERE m.mark IS NULL OR s.sold_at > m.mark
+),
+day_fact AS (
+  SELECT l.file_date, {_key('l.transaction_id', 'l.sku')} AS sales_key, p.product_key,
+         CASE WHEN l.store_id IS NOT NULL THEN {_key('l.store_id')} END AS store_key,
+         d.date_key, l.sold_at, l.quantity,
+         CAST(CAST(l.quantity AS DECIMAL(12,0)) * l.unit_price AS DECIMAL(38,9)) AS gross_amount,
+         CAST(l.discount_amount AS DECIMAL(38,9)) AS discount_amount,
+         CAST(CAST(l.quantity AS DECIMAL(12,0)) * l.unit_price - l.discount_amount
+              AS DECIMAL(38,9)) AS net_amount
+  FROM day_loaded l
+  LEFT JOIN dim_product p ON l.sku = p.sku
+    AND p.valid_from <= CAST(l.file_date AS TIMESTAMP)
+    AND (p.valid_to IS NULL OR p.valid_to > CAST(l.file_date AS TIMESTAMP))
+  LEFT JOIN dim_date d ON CAST(l.sold_at AS DATE) = d.date
+)
+SELECT sales_key, product_key, store_key, date_key, sold_at, quantity, gross_amount,
+       discount_amount, net_amount
+FROM (SELECT *, row_number() OVER (PARTITION BY sales_key ORDER BY file_date DESC) AS rn
+      FROM day_fact) WHERE rn = 1"""
+
 WAREHOUSE_BUILD = STAR_CTES + """
 SELECT 'product_snapshot' AS table_name, count(*) AS row_count FROM product_history
 UNION ALL SELECT 'dim_product', count(*) FROM dim_product
@@ -494,4 +535,5 @@ BY_JOB = {
     "landing_arrival_ingest": LANDING_ARRIVAL_INGEST,
     "raw_full_refresh_load": RAW_FULL_REFRESH_LOAD,
     "warehouse_build": WAREHOUSE_BUILD,
+    "fct_sales_incremental_replay": FCT_SALES_INCREMENTAL_REPLAY,
 }
