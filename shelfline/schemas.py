@@ -81,6 +81,16 @@ RAW_STREAM_POS = StructType(
     ]
 )
 
+# The stored raw stream table: each event with its delivery id, arrival and window.
+RAW_STREAM_EVENTS = StructType(
+    [
+        StructField("msg_id", LongType()),
+        StructField("arrival_ts", TimestampType()),
+        StructField("window_start", TimestampType()),
+        *[StructField(f.name, f.dataType, True) for f in RAW_STREAM_POS.fields],
+    ]
+)
+
 DEAD_LETTERS = StructType(
     [
         StructField("msg_id", LongType()),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.functions.money import exact_gross
-from shelfline.schemas import PRICE
+from shelfline.schemas import PRICE, RAW_STREAM_EVENTS
 from shelfline.session import configure
 
 
@@ -42,8 +42,7 @@ def start_live_revenue(spark: SparkSession, events_path: str, target: str, check
                        processing_time: str | None = None) -> StreamingQuery:
     """Maintain per-store totals of the raw stream table at ``events_path`` in ``target``."""
     configure(spark)
-    schema = spark.read.parquet(events_path).schema
-    events = spark.readStream.schema(schema).parquet(events_path)
+    events = spark.readStream.schema(RAW_STREAM_EVENTS).parquet(events_path)
     w = (store_totals(events).writeStream.outputMode("complete")
          .option("checkpointLocation", checkpoint).foreachBatch(_publish(target)))
     w = w.trigger(availableNow=True) if available_now else \
