@@ -16,6 +16,10 @@ def distinct_keys(column: str, *dfs: DataFrame) -> DataFrame:
 
     Each input is reduced to its distinct values before the union, so the
     map-side partial aggregate runs per input and only distinct values shuffle.
+    The column is re-aliased on the way out: when the result is joined back to a
+    table derived from the same input (a fact looking up its own dimension), the
+    two sides then share no column ids, the analyzer leaves the shared subtree
+    untouched, and the shuffle below it is computed once and reused.
     """
     if not dfs:
         raise ValueError("distinct_keys needs at least one input")
@@ -23,7 +27,7 @@ def distinct_keys(column: str, *dfs: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out.distinct().select(F.col(column).alias(column))
 
 
 def dim_store(stg_sales: DataFrame, stg_inventory: DataFrame) -> DataFrame:

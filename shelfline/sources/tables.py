@@ -6,8 +6,6 @@ The folder holds ``raw_sales``, ``raw_inventory``, ``raw_product_master`` and
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("raw_sales", "raw_inventory", "raw_product_master", "pos_messages")
@@ -32,18 +30,37 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-@dataclass(frozen=True)
 class RawTables:
-    sales: DataFrame
-    inventory: DataFrame
-    products: DataFrame
-    messages: DataFrame
+    """The four raw tables of one folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
+        self._spark = spark
+        self._dir = data_dir
+        self._frames = dict(frames)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> RawTables:
-        return cls(
-            sales=read_table(spark, data_dir, "raw_sales"),
-            inventory=read_table(spark, data_dir, "raw_inventory"),
-            products=read_table(spark, data_dir, "raw_product_master"),
-            messages=read_table(spark, data_dir, "pos_messages"),
-        )
+        return cls(spark, data_dir)
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._dir is None:
+                raise ValueError(f"no {name} table given")
+            self._frames[name] = read_table(self._spark, self._dir, name)
+        return self._frames[name]
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._get("raw_sales")
+
+    @property
+    def inventory(self) -> DataFrame:
+        return self._get("raw_inventory")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("raw_product_master")
+
+    @property
+    def messages(self) -> DataFrame:
+        return self._get("pos_messages")
