@@ -26,8 +26,12 @@ def spread(df: DataFrame) -> DataFrame:
     in one row group would otherwise be parsed by a single task. Large inputs
     already have many partitions and are left as they are (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (e.g. Spark Connect): leave as is
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 class RawTables:
