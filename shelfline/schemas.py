@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -99,4 +98,3 @@ DEAD_LETTERS = StructType(
     ]
 )
 
-FLAG = BooleanType()

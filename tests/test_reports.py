@@ -70,3 +70,24 @@ def test_checks_report_bad_rows(spark):
     assert [(r.category, r.rows) for r in bad] == [("pet_care", 1)]
     child = spark.createDataFrame([("k1",), ("k9",), (None,)], "product_key string")
     assert quality.check_relationships(child, "product_key", dim, "product_key").count() == 1
+
+
+def test_sell_through_by_brute_force(spark):
+    import datetime as dt
+    sales = spark.createDataFrame([
+        ("t1", "S1", "A", 3, dt.datetime(2024, 6, 1, 10)),
+        ("t2", "S1", "A", 2, dt.datetime(2024, 6, 2, 10)),
+        ("t3", "S2", "B", 5, dt.datetime(2024, 6, 2, 10)),
+        ("t4", None, "A", 9, dt.datetime(2024, 6, 2, 10)),
+    ], "transaction_id string, store_id string, sku string, quantity bigint, sold_at timestamp")
+    inv = spark.createDataFrame([
+        ("S1", "A", dt.date(2024, 6, 1), 10, 0), ("S1", "A", dt.date(2024, 6, 2), 5, 0),
+        ("S3", "C", dt.date(2024, 6, 2), 0, 4), ("S2", "B", dt.date(2024, 6, 1), -2, 0),
+    ], "store_id string, sku string, snapshot_date date, units_on_hand bigint, "
+       "units_in_transit bigint")
+    products = spark.createDataFrame([("A", "oral_care", "Paste")],
+                                     "sku string, category string, product_name string")
+    got = {(r.store_id, r.sku): (r.category, r.units_sold, r.sell_through_rate)
+           for r in reports.sell_through(sales, inv, products).collect()}
+    assert got == {("S1", "A"): ("oral_care", 5, 5 / 10), ("S2", "B"): (None, 5, 1.0),
+                   ("S3", "C"): (None, 0, None)}
