@@ -88,9 +88,12 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     configure(spark)
     run_dir = new_run_dir(spark, "warehouse")
-    paths = ingest_pos_messages(spark, data_dir, run_dir)
+    paths = pos_stream_paths(run_dir, table_path(data_dir, "pos_messages"))
+    streams = run_pos_stream(spark, paths)
     raw = RawTables.load(spark, data_dir)
+    # The product history replay runs while the stream queries catch up.
     history = replay_product_history(spark, raw.products, f"{run_dir}/product_history")
+    await_all(streams)
     events = spark.read.parquet(paths.events)
     stored = build.build_marts(spark, raw, events, history, run_dir)
     build.run_quality(spark, stored, run_dir)
