@@ -30,13 +30,14 @@ def distinct_keys(column: str, *dfs: DataFrame) -> DataFrame:
     return out.distinct().select(F.col(column).alias(column))
 
 
-def dim_store(stg_sales: DataFrame, stg_inventory: DataFrame) -> DataFrame:
+def dim_store(stg_sales: DataFrame, stg_inventory: DataFrame | None = None) -> DataFrame:
     """Every store id seen in staged sales or inventory, with its key.
 
     Stores seen only in the stream are absent. A NULL store id gives a row whose
     key no fact row will join to.
     """
-    return distinct_keys("store_id", stg_sales, stg_inventory).select(
+    sources = [stg_sales] if stg_inventory is None else [stg_sales, stg_inventory]
+    return distinct_keys("store_id", *sources).select(
         surrogate_key("store_id").alias("store_key"), "store_id"
     )
 

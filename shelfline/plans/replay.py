@@ -64,15 +64,30 @@ def replay_product_history(spark: SparkSession, raw_products: DataFrame, root: s
     return history.current
 
 
+def load_sales_day(spark: SparkSession, target: DataFrame | None, day_rows: DataFrame,
+                   history: DataFrame | None, out_path: str) -> DataFrame:
+    """One daily load of the batch sales fact.
+
+    The day's landed rows are staged alone, their keys looked up against the
+    product history as it stands at load time, and only sales strictly newer than
+    the target's latest sale time are kept (all of them on the first load); these
+    are upserted on the sales key. The new fact version is written to ``out_path``
+    in full before it is returned, so the previous version stays intact until the
+    caller switches to the new one.
+    """
+    stg = staging.stage_sales(day_rows)
+    versions = history if history is not None else _no_history(spark)
+    keyed = facts.fct_sales(staging.enrich_sales(stg), dims.dim_product(versions),
+                            dims.dim_store(stg), dims.dim_date(dims.date_spine(spark)))
+    merged = facts.upsert(target, facts.newer_than(keyed, target))
+    merged.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def load_sales_days(spark: SparkSession, raw_sales: DataFrame, raw_products: DataFrame,
                     root: str) -> DataFrame:
-    """Load the batch sales fact one landed day at a time, as the daily job does.
-
-    Each day is staged alone and its keys looked up against the product history
-    as of that day. After the first load only sales strictly newer than the
-    fact's latest sale time are kept, then upserted on the sales key.
-    """
-    calendar = dims.dim_date(dims.date_spine(spark))
+    """Replay the daily loads over every landed day in order, applying each product
+    file before the sales of its day, as the daily jobs would have run."""
     history = ProductHistory(spark, f"{root}/product_history")
     product_days = file_days(raw_products)
     applied = 0
@@ -83,15 +98,9 @@ def load_sales_days(spark: SparkSession, raw_sales: DataFrame, raw_products: Dat
             history.apply(raw_products.where(F.col("file_date") == F.lit(d).cast("date")),
                           _midnight(d))
             applied += 1
-        stg = staging.stage_sales(raw_sales.where(F.col("file_date") == F.lit(day).cast("date")))
-        store = dims.dim_store(stg, stg.select("store_id").where("false"))
-        versions = history.current if history.current is not None else _no_history(spark)
-        product = dims.dim_product(versions)
-        rows = facts.fct_sales(staging.enrich_sales(stg), product, store, calendar)
-        merged = facts.upsert(target, facts.newer_than(rows, target))
-        path = f"{root}/fct_sales/v{i:05d}"
-        merged.write.mode("errorifexists").parquet(path)
-        target = spark.read.parquet(path)
+        day_rows = raw_sales.where(F.col("file_date") == F.lit(day).cast("date"))
+        target = load_sales_day(spark, target, day_rows, history.current,
+                                f"{root}/fct_sales/v{i:05d}")
     if target is None:
         raise ValueError("no sales files to load")
     return target
