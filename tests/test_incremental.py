@@ -19,3 +19,47 @@ def test_backfill_equals_daily_loads(spark, scratch, data_dir):
     bulk = backfill_sales_fact(spark, sales, products)
     assert_rows_equal(bulk.collect(), daily.collect(), label="fact")
     assert bulk.groupBy("sales_key").count().where("count > 1").count() == 0
+
+
+def test_daily_loads_by_hand(spark, scratch):
+    import datetime as dt
+    import decimal
+
+    from shelfline.plans.replay import ProductHistory, load_sales_day
+
+    configure(spark)
+    D = decimal.Decimal
+    sales_schema = ("transaction_id string, store_id string, sku string, qty bigint, "
+                    "unit_price decimal(24,9), discount decimal(24,9), sold_at timestamp")
+    product_schema = "sku string, product_name string, brand string, category string, " \
+                     "pack_size bigint"
+    # Made-up two-day history.
+    day1 = spark.createDataFrame([
+        ("TX1", "S001", "SKU0001", 2, D("10"), D("1"), dt.datetime(2024, 3, 1, 9, 0)),
+        ("TX1", "S001", "sku0001", 3, D("10"), D("1"), dt.datetime(2024, 3, 1, 9, 5)),
+        ("TX2", "S002", "SKU0002", 1, D("4.5"), D("0"), dt.datetime(2024, 3, 1, 10, 0)),
+        ("TX3", "S001", "SKU0009", 1, D("2"), D("3"), dt.datetime(2024, 3, 1, 11, 0)),
+    ], sales_schema)
+    day2 = spark.createDataFrame([
+        ("TX2", "S002", "SKU0002", 2, D("4.5"), D("0"), dt.datetime(2024, 3, 2, 8, 0)),
+        ("TX5", "S001", "SKU0001", 1, D("10"), D("0"), dt.datetime(2024, 3, 2, 9, 0)),
+        ("TX6", "S002", "SKU0002", 1, D("4.5"), D("0"), dt.datetime(2024, 3, 1, 11, 0)),
+    ], sales_schema)
+    history = ProductHistory(spark, f"{scratch}/history")
+    history.apply(spark.createDataFrame(
+        [("SKU0001", "Mint Paste", "Alder", "oral_care", 2),
+         ("SKU0002", "Floor Soap", "Birch", "home_care", 1)], product_schema),
+        "2024-03-01 00:00:00")
+    v1 = load_sales_day(spark, None, day1, history.current, f"{scratch}/f1")
+    assert v1.count() == 3
+    history.apply(spark.createDataFrame(
+        [("SKU0001", "Mint Paste", "Alder", "oral_care", 4),
+         ("SKU0002", "Floor Soap", "Birch", "home_care", 1)], product_schema),
+        "2024-03-02 00:00:00")
+    v2 = load_sales_day(spark, v1, day2, history.current, f"{scratch}/f2")
+    nets = sorted(float(r.net_amount) for r in v2.collect())
+    assert nets == [-1.0, 9.0, 10.0, 29.0]
+    keys = {r.product_key for r in v2.collect() if r.product_key}
+    assert len(keys) == 3  # TX1 keeps the first SKU0001 version, TX5 gets the new one
+    again = load_sales_day(spark, v2, day2, history.current, f"{scratch}/f3")
+    assert_rows_equal(again.collect(), v2.collect(), label="rerun")
