@@ -16,10 +16,12 @@ def distinct_keys(column: str, *dfs: DataFrame) -> DataFrame:
 
     Each input is reduced to its distinct values before the union, so the
     map-side partial aggregate runs per input and only distinct values shuffle.
-    The column is re-aliased on the way out: when the result is joined back to a
-    table derived from the same input (a fact looking up its own dimension), the
-    two sides then share no column ids, the analyzer leaves the shared subtree
-    untouched, and the shuffle below it is computed once and reused.
+
+    Order matters for plan reuse, not for the result: the union takes its column
+    ids from its first input, which Spark re-aliases when those ids also occur
+    elsewhere in the query. That alias lands in the first input's lineage and
+    stops the shuffle below it from being reused, so pass first the input the
+    rest of the query does not share.
     """
     if not dfs:
         raise ValueError("distinct_keys needs at least one input")
@@ -27,16 +29,24 @@ def distinct_keys(column: str, *dfs: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct().select(F.col(column).alias(column))
+    return out.distinct()
 
 
-def dim_store(stg_sales: DataFrame, stg_inventory: DataFrame | None = None) -> DataFrame:
+def dim_store(stg_sales: DataFrame, stg_inventory: DataFrame | None = None,
+              shared: str = "sales") -> DataFrame:
     """Every store id seen in staged sales or inventory, with its key.
 
     Stores seen only in the stream are absent. A NULL store id gives a row whose
-    key no fact row will join to.
+    key no fact row will join to. ``shared`` names the input whose staging the
+    calling query also uses for its fact ('sales' or 'inventory'); it is placed
+    so that its shuffle is computed once and reused (see :func:`distinct_keys`).
     """
-    sources = [stg_sales] if stg_inventory is None else [stg_sales, stg_inventory]
+    if stg_inventory is None:
+        sources = [stg_sales]
+    elif shared == "inventory":
+        sources = [stg_sales, stg_inventory]
+    else:
+        sources = [stg_inventory, stg_sales]
     return distinct_keys("store_id", *sources).select(
         surrogate_key("store_id").alias("store_key"), "store_id"
     )

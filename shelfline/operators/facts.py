@@ -74,10 +74,13 @@ def union_sources(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """Stack enriched batch and stream sales, tagged 'batch' / 'stream'.
 
     No deduplication between the sources: a sale present in both appears twice.
+    The stream rows go first in the union: the union's first input gets re-aliased
+    when its columns also occur elsewhere in the query, and the batch staging is
+    shared with the store dimension, whose shuffle should be reused.
     """
-    return batch.withColumn("source_type", F.lit("batch")).unionByName(
-        stream.withColumn("source_type", F.lit("stream"))
-    )
+    tagged_batch = batch.withColumn("source_type", F.lit("batch"))
+    return stream.withColumn("source_type", F.lit("stream")) \
+        .unionByName(tagged_batch).select(*tagged_batch.columns)
 
 
 def reconcile(batch: DataFrame, stream: DataFrame) -> DataFrame:

@@ -105,10 +105,16 @@ class Star:
     def fct_sales(self) -> DataFrame:
         return facts.fct_sales(self.sales_enriched, self.dim_product, self.dim_store, self.dim_date)
 
+    @cached_property
+    def dim_store_for_inventory(self) -> DataFrame:
+        """The same rows as ``dim_store``, planned so an inventory query reuses its
+        inventory staging shuffle."""
+        return dims.dim_store(self.stg_sales, self.stg_inventory, shared="inventory")
+
     @cached_property
     def fct_inventory(self) -> DataFrame:
-        return facts.fct_inventory(self.stg_inventory, self.dim_product, self.dim_store,
-                                   self.dim_date)
+        return facts.fct_inventory(self.stg_inventory, self.dim_product,
+                                   self.dim_store_for_inventory, self.dim_date)
 
     @cached_property
     def fct_sales_unified(self) -> DataFrame:
