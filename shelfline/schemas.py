@@ -60,6 +60,17 @@ LANDING_SCHEMAS = {
     "product_master": RAW_PRODUCT_MASTER,
 }
 
+def _with_file_date(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("file_date", DateType())])
+
+
+# Stored raw tables: the landed columns plus the day of the file they came in.
+RAW_TABLE_SCHEMAS = {
+    "raw_sales": _with_file_date(RAW_SALES),
+    "raw_inventory": _with_file_date(RAW_INVENTORY),
+    "raw_product_master": _with_file_date(RAW_PRODUCT_MASTER),
+}
+
 POS_MESSAGES = StructType(
     [
         StructField("msg_id", LongType()),
@@ -68,6 +79,8 @@ POS_MESSAGES = StructType(
     ]
 )
 
+RAW_TABLE_SCHEMAS["pos_messages"] = POS_MESSAGES
+
 # The raw stream table: one accepted, windowed-deduplicated event per row.
 RAW_STREAM_POS = StructType(
     [

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.schemas import RAW_TABLE_SCHEMAS
+
 RAW_TABLES = ("raw_sales", "raw_inventory", "raw_product_master", "pos_messages")
 
 
@@ -16,7 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read a raw table with its declared schema (no footer inference on the driver)."""
+    reader = spark.read
+    if name in RAW_TABLE_SCHEMAS:
+        reader = reader.schema(RAW_TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -36,3 +36,16 @@ def test_dedup_limits_before_shuffle_and_pushes_filters(spark):
     plan = executed_plan(batch.stg_sales(spark, data_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "PushedFilters: [IsNotNull(transaction_id), IsNotNull(sku)]" in plan
+
+
+def _collected_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [batch.fct_sales, batch.fct_inventory, batch.fct_sales_unified],
+                         ids=lambda j: j.__name__)
+def test_fact_reuses_the_staging_shuffle_of_its_store_dimension(spark, job):
+    data_dir = data_dirs("sf0.001")[0]
+    plan = _collected_plan(job(spark, data_dir))
+    assert "Reused" in plan
