@@ -429,6 +429,38 @@ LANDING_ARRIVAL_INGEST = LANDING_PARTITION_WRITE
 RAW_FULL_REFRESH_LOAD = (f"SELECT {_RAW_SALES_COLS} FROM raw_sales "
                          f"WHERE file_date = (SELECT max(file_date) FROM raw_sales)")
 
+POS_DEAD_LETTERS = STAR_CTES + """
+SELECT m.msg_id, m.value,
+  CASE
+    WHEN m.value IS NULL THEN 'empty payload'
+    WHEN m.txt IS NULL THEN 'invalid utf-8'
+    WHEN NOT json_valid(m.txt) OR n.msg_id IS NOT NULL THEN 'not a single json value'
+    WHEN json_type(m.txt) <> 'OBJECT' THEN 'not a json object'
+    WHEN t.msg_id IS NULL OR NOT EXISTS (SELECT 1 FROM msg_last l WHERE l.msg_id = m.msg_id
+                                         AND l.key = 'transaction_id') THEN 'missing key transaction_id'
+    WHEN NOT EXISTS (SELECT 1 FROM msg_last l WHERE l.msg_id = m.msg_id AND l.key = 'store_id')
+      THEN 'missing key store_id'
+    WHEN NOT EXISTS (SELECT 1 FROM msg_last l WHERE l.msg_id = m.msg_id AND l.key = 'sku')
+      THEN 'missing key sku'
+    WHEN NOT EXISTS (SELECT 1 FROM msg_last l WHERE l.msg_id = m.msg_id AND l.key = 'qty')
+      THEN 'missing key qty'
+    WHEN NOT EXISTS (SELECT 1 FROM msg_last l WHERE l.msg_id = m.msg_id AND l.key = 'price')
+      THEN 'missing key price'
+    WHEN NOT EXISTS (SELECT 1 FROM msg_last l WHERE l.msg_id = m.msg_id AND l.key = 'event_ts')
+      THEN 'missing key event_ts'
+    WHEN t.transaction_id IS NULL THEN 'transaction_id is not a string'
+    WHEN t.store_id IS NULL THEN 'store_id is not a string'
+    WHEN t.sku IS NULL THEN 'sku is not a string'
+    WHEN t.qty IS NULL THEN 'qty is not an integer'
+    WHEN t.price IS NULL OR isnan(t.price) OR isinf(t.price) THEN 'price is not a finite number'
+    ELSE 'event_ts is not an ISO 8601 timestamp'
+  END AS reason
+FROM msg m
+LEFT JOIN msg_typed t USING (msg_id)
+LEFT JOIN msg_nan n USING (msg_id)
+JOIN parsed p USING (msg_id)
+WHERE NOT coalesce(p.accepted, false)"""
+
 FCT_SALES_INCREMENTAL_REPLAY = STAR_CTES + f"""
 , day_clean AS (
   SELECT file_date, transaction_id, store_id, upper({_trim('sku')}) AS sku, qty AS quantity,
@@ -494,6 +526,7 @@ BY_JOB = {
     "parse_pos_events": PARSE_POS_EVENTS,
     "tumbling_window": TUMBLING_WINDOW,
     "pos_stream_ingest": POS_STREAM_INGEST,
+    "pos_dead_letters": POS_DEAD_LETTERS,
     "live_revenue_by_store": LIVE_REVENUE_BY_STORE,
     "surrogate_key": SURROGATE_KEY,
     "store_id_union": STORE_ID_UNION,

@@ -21,7 +21,7 @@ JOBS = {name: getattr(batch, name, None) or getattr(stored, name, None)
 JOBS["surrogate_key"] = batch.surrogate_keys
 JOBS = {k: v for k, v in JOBS.items() if v is not None}
 
-SLOW = {"pos_stream_ingest", "live_revenue_by_store", "product_history_replay",
+SLOW = {"pos_stream_ingest", "pos_dead_letters", "live_revenue_by_store", "product_history_replay",
         "landing_partition_write", "warehouse_build"}
 
 
