@@ -91,3 +91,19 @@ def test_sell_through_by_brute_force(spark):
            for r in reports.sell_through(sales, inv, products).collect()}
     assert got == {("S1", "A"): ("oral_care", 5, 5 / 10), ("S2", "B"): (None, 5, 1.0),
                    ("S3", "C"): (None, 0, None)}
+
+
+def test_reports_over_stored_marts(spark, scratch):
+    from shelfline.plans.build import build_marts, read_marts
+    from shelfline.plans.star import Star
+    from shelfline.session import configure
+    from tests.conftest import data_dirs
+
+    configure(spark)
+    data_dir = data_dirs("sf0.001")[0]
+    star = Star.load(spark, data_dir)
+    build_marts(spark, star.raw, star.events, star.product_history, scratch)
+    marts = read_marts(spark, scratch)
+    stored = reports.by_category(marts["fct_sales_unified"], marts["dim_product"]).collect()
+    lazy = reports.by_category(star.fct_sales_unified, star.dim_product).collect()
+    assert [tuple(r) for r in stored] == [tuple(r) for r in lazy]
