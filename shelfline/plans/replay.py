@@ -64,24 +64,68 @@ def replay_product_history(spark: SparkSession, raw_products: DataFrame, root: s
     return history.current
 
 
-def load_sales_day(spark: SparkSession, target: DataFrame | None, day_rows: DataFrame,
-                   history: DataFrame | None, out_path: str) -> DataFrame:
-    """One daily load of the batch sales fact.
-
-    The day's landed rows are staged alone, their keys looked up against the
-    product history as it stands at load time, and only sales strictly newer than
-    the target's latest sale time are kept (all of them on the first load); these
-    are upserted on the sales key. The new fact version is written to ``out_path``
-    in full before it is returned, so the previous version stays intact until the
-    caller switches to the new one.
+LOAD_DAY = "load_date"
+
+
+def _load_days(spark: SparkSession, fact_root: str) -> list[str]:
+    """Load days present in the fact, from the partition folders (no data read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(fact_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = f"{LOAD_DAY}="
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
+def read_sales_fact(spark: SparkSession, fact_root: str) -> DataFrame:
+    """The batch sales fact: per sales key, the row of the latest load that wrote it."""
+    loads = spark.read.parquet(fact_root)
+    return keep_first(loads, ["sales_key"], [F.col(LOAD_DAY).desc()]).drop(LOAD_DAY)
+
+
+def high_water_mark(spark: SparkSession, fact_root: str):
+    """Latest sale time in the fact, or None before the first load.
+
+    Every load adds only sales newer than the mark before it, so the latest load
+    that added rows holds the maximum: only that partition is read.
+    """
+    for day in reversed(_load_days(spark, fact_root)):
+        row = spark.read.parquet(f"{fact_root}/{LOAD_DAY}={day}").agg(
+            F.max("sold_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
+        if row.n:
+            return row.m
+    return None
+
+
+def load_sales_day(spark: SparkSession, fact_root: str, day: str, day_rows: DataFrame,
+                   history: DataFrame | None) -> DataFrame:
+    """One daily load of the batch sales fact, writing only that day's partition.
+
+    The day's landed rows are staged alone and their keys looked up against the
+    product history as it stands at load time. Only sales strictly newer than the
+    fact's high-water mark are kept (all of them on the first load, or while the
+    fact holds no sale time). They are written as the ``load_date=day`` partition
+    by dynamic partition overwrite: Spark writes the new files to a staging folder
+    and moves them in when the job commits, so the old fact stays readable until
+    the new partition is complete, and rerunning a day replaces only that day.
+    A key loaded again later supersedes its earlier copy when the fact is read
+    (:func:`read_sales_fact`), which is the upsert on the sales key.
+
+    Returns the fact as it reads after the load.
     """
+    mark = high_water_mark(spark, fact_root)
     stg = staging.stage_sales(day_rows)
     versions = history if history is not None else _no_history(spark)
     keyed = facts.fct_sales(staging.enrich_sales(stg), dims.dim_product(versions),
                             dims.dim_store(stg), dims.dim_date(dims.date_spine(spark)))
-    merged = facts.upsert(target, facts.newer_than(keyed, target))
-    merged.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    if mark is not None:
+        keyed = keyed.where(F.col("sold_at") > F.lit(mark))
+    (keyed.withColumn(LOAD_DAY, F.lit(day).cast("date"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(LOAD_DAY).parquet(fact_root))
+    return read_sales_fact(spark, fact_root)
 
 
 def load_sales_days(spark: SparkSession, raw_sales: DataFrame, raw_products: DataFrame,
@@ -91,19 +135,19 @@ def load_sales_days(spark: SparkSession, raw_sales: DataFrame, raw_products: Dat
     history = ProductHistory(spark, f"{root}/product_history")
     product_days = file_days(raw_products)
     applied = 0
-    target: DataFrame | None = None
-    for i, day in enumerate(file_days(raw_sales), start=1):
+    fact_root = f"{root}/fct_sales"
+    days = file_days(raw_sales)
+    if not days:
+        raise ValueError("no sales files to load")
+    for day in days:
         while applied < len(product_days) and product_days[applied] <= day:
             d = product_days[applied]
             history.apply(raw_products.where(F.col("file_date") == F.lit(d).cast("date")),
                           _midnight(d))
             applied += 1
         day_rows = raw_sales.where(F.col("file_date") == F.lit(day).cast("date"))
-        target = load_sales_day(spark, target, day_rows, history.current,
-                                f"{root}/fct_sales/v{i:05d}")
-    if target is None:
-        raise ValueError("no sales files to load")
-    return target
+        load_sales_day(spark, fact_root, day, day_rows, history.current)
+    return read_sales_fact(spark, fact_root)
 
 
 def backfill_sales_fact(spark: SparkSession, raw_sales: DataFrame,

@@ -50,16 +50,22 @@ def test_daily_loads_by_hand(spark, scratch):
         [("SKU0001", "Mint Paste", "Alder", "oral_care", 2),
          ("SKU0002", "Floor Soap", "Birch", "home_care", 1)], product_schema),
         "2024-03-01 00:00:00")
-    v1 = load_sales_day(spark, None, day1, history.current, f"{scratch}/f1")
+    fact_root = f"{scratch}/fct_sales"
+    v1 = load_sales_day(spark, fact_root, "2024-03-01", day1, history.current)
     assert v1.count() == 3
     history.apply(spark.createDataFrame(
         [("SKU0001", "Mint Paste", "Alder", "oral_care", 4),
          ("SKU0002", "Floor Soap", "Birch", "home_care", 1)], product_schema),
         "2024-03-02 00:00:00")
-    v2 = load_sales_day(spark, v1, day2, history.current, f"{scratch}/f2")
-    nets = sorted(float(r.net_amount) for r in v2.collect())
+    v2 = load_sales_day(spark, fact_root, "2024-03-02", day2, history.current)
+    v2_rows = v2.collect()
+    nets = sorted(float(r.net_amount) for r in v2_rows)
     assert nets == [-1.0, 9.0, 10.0, 29.0]
-    keys = {r.product_key for r in v2.collect() if r.product_key}
+    keys = {r.product_key for r in v2_rows if r.product_key}
     assert len(keys) == 3  # TX1 keeps the first SKU0001 version, TX5 gets the new one
-    again = load_sales_day(spark, v2, day2, history.current, f"{scratch}/f3")
-    assert_rows_equal(again.collect(), v2.collect(), label="rerun")
+    again = load_sales_day(spark, fact_root, "2024-03-02", day2, history.current)
+    assert_rows_equal(again.collect(), v2_rows, label="rerun")
+    # Only the loaded day's partition is written.
+    assert sorted(r.load_date.isoformat() for r in
+                  spark.read.parquet(fact_root).select("load_date").distinct().collect()) \
+        == ["2024-03-01", "2024-03-02"]
