@@ -107,3 +107,23 @@ def test_reports_over_stored_marts(spark, scratch):
     stored = reports.by_category(marts["fct_sales_unified"], marts["dim_product"]).collect()
     lazy = reports.by_category(star.fct_sales_unified, star.dim_product).collect()
     assert [tuple(r) for r in stored] == [tuple(r) for r in lazy]
+
+
+def test_newer_than_and_upsert(spark):
+    import datetime as dt
+
+    from shelfline.operators.facts import newer_than, upsert
+
+    t = dt.datetime
+    schema = "sales_key string, sold_at timestamp, v bigint"
+    target = spark.createDataFrame([("a", t(2024, 1, 1), 1), ("b", t(2024, 1, 2), 1)], schema)
+    updates = spark.createDataFrame(
+        [("b", t(2024, 1, 3), 2), ("c", t(2024, 1, 2), 2), ("d", None, 2), ("e", t(2024, 1, 4), 2)],
+        schema)
+    fresh = newer_than(updates, target)
+    assert sorted(r.sales_key for r in fresh.collect()) == ["b", "e"]
+    merged = {r.sales_key: r.v for r in upsert(target, fresh).collect()}
+    assert merged == {"a": 1, "b": 2, "e": 2}
+    # With no target, or one without any sale time, everything loads.
+    assert newer_than(updates, None).count() == 4
+    assert newer_than(updates, target.limit(0)).count() == 4
