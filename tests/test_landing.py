@@ -70,3 +70,29 @@ def test_full_refresh_keeps_only_last_load(spark, scratch):
     got = spark.read.parquet(target).collect()
     want = [r[:7] for r in ROWS if r[7] == dt.date(2024, 6, 2)]
     assert_rows_equal(got, want, label="full refresh")
+
+
+def test_arrival_ingest_loads_each_file_once_across_a_stop(spark, scratch):
+    from shelfline.sources.landing import write_landing_day
+    from shelfline.streaming.landing_ingest import start_arrival_ingest
+    from shelfline.streaming.pos_ingest import await_all
+
+    configure(spark)
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    land, target, cp = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/cp"
+
+    def land_day(day):
+        rows = df.where(f"file_date = '{day}'").drop("file_date")
+        write_landing_day(rows, land, "sales", day)
+
+    land_day("2024-06-01")
+    await_all([start_arrival_ingest(spark, land, "sales", target, cp)])
+    land_day("2024-06-02")
+    land_day("2024-06-03")
+    q = start_arrival_ingest(spark, land, "sales", target, cp, max_files_per_trigger=1)
+    while q.isActive and q.lastProgress is None:
+        q.awaitTermination(0.2)
+    q.stop()
+    await_all([start_arrival_ingest(spark, land, "sales", target, cp)])
+    await_all([start_arrival_ingest(spark, land, "sales", target, cp)])
+    assert_rows_equal(spark.read.parquet(target).collect(), df.collect(), label="arrivals")
