@@ -157,7 +157,11 @@ class Star:
     def stored_marts(self) -> dict[str, DataFrame]:
         """The marts checkpointed to the shared checkpoint folder, for jobs that read
         them many times (the data tests)."""
-        return self.materialize(lambda _name, df: df.checkpoint())
+        def store(name: str, df: DataFrame) -> DataFrame:
+            # The tests read dim_product, not the history it is built from.
+            return df if name == "product_snapshot" else df.checkpoint()
+
+        return self.materialize(store)
 
     def marts(self) -> dict[str, DataFrame]:
         return {
