@@ -197,16 +197,14 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     whole = F.expr("aggregate(_p, 0L, (a, p) -> a + p.n_words) = size")
     each = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     mixed = with_step(mixed, _w=F.when(~whole, each))
-    text = F.coalesce(
-        F.btrim(
-            F.expr(
-                "array_join(transform(_p, p ->"
-                " array_join(slice(_w, int(p.first_word) + 1, int(p.n_words)), '')), '')"
-            ),
-            F.lit(SPACES),
+    cut = F.btrim(
+        F.expr(
+            "array_join(transform(_p, p ->"
+            " array_join(slice(_w, int(p.first_word) + 1, int(p.n_words)), '')), '')"
         ),
-        "text",
+        F.lit(SPACES),
     )
+    text = F.when(F.col("_w").isNull(), F.col("text")).otherwise(cut)
     out = with_step(mixed, _text=text)
     new = {"text": F.col("_text")} | ({"n_chars": F.length("_text").cast("long")} if "n_chars" in docs.columns else {})
     return out.withColumns(new).select(*docs.columns)

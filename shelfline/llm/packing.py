@@ -15,6 +15,7 @@ The outcome says which ranks of each length go where; ranks are counted on the c
 from __future__ import annotations
 
 import math
+import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -34,15 +35,19 @@ PIECES = (
 )
 
 
-def _token_bytes(encode, known: dict[str, bytes], text: str) -> bytes:
+def _token_bytes(encode, known: dict[str, bytes], text: str, fold_case: bool) -> bytes:
     """The ids of a text as little-endian 32-bit integers.
 
     The tokenizers meant here never join what white space separates, so a text's ids are
-    those of its words, and a word is encoded once per worker.
+    those of its words, and a word is encoded once per worker. With ``fold_case`` the tokenizer
+    lowers case itself, so doing it first saves encoding a word twice; special tokens and the
+    one letter whose lower case depends on its place are left to the tokenizer.
     """
     for space in "\n\t\r\x0b\x0c":
         if space in text:
             text = text.replace(space, " ")
+    if fold_case and "<|" not in text and "Σ" not in text:
+        text = text.lower()
     parts = text.split(" ")
     if new := set(parts).difference(known):
         if len(known) + len(new) > REMEMBERED:
@@ -53,7 +58,7 @@ def _token_bytes(encode, known: dict[str, bytes], text: str) -> bytes:
         bare = {p[:-1] for p in ends} | {p[-1] for p in ends} | (new - ends)
         learn = list(bare.difference(known))
         for part, ids in zip(learn, encode(learn), strict=True):
-            known[part] = b"".join([i.to_bytes(4, "little") for i in ids])
+            known[part] = struct.pack(f"<{len(ids)}I", *ids)
         for part in ends:
             known[part] = known[part[:-1]] + known[part[-1]]
     return b"".join(map(known.__getitem__, parts))
@@ -84,13 +89,14 @@ def tokenized(
 
         loaded = Tokenizer.from_str(model)
         encode = lambda words: [e.ids for e in loaded.encode_batch(words, add_special_tokens=False)]
+        fold_case = encode(["Aa Bb"]) == encode(["aa bb"])
         known: dict[str, bytes] = {}
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             ids_of = batch.column("doc_id")
             rows: list[list] = [[] for _ in range(6)]
             for at, text in enumerate(batch.column("text")):
-                ids = _token_bytes(encode, known, text.as_py() or "") + end
+                ids = _token_bytes(encode, known, text.as_py() or "", fold_case) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     values = (at, piece, start // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None)
