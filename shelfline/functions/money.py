@@ -1,9 +1,10 @@
 """Exact money arithmetic.
 
 ``BIGINT * DECIMAL(24,9)`` would widen past 38 digits and silently drop to six
-fractional digits. Casting the quantity to ``DECIMAL(12,0)`` keeps the product
-at ``DECIMAL(37,9)``, so gross and net stay exact with nine fractional digits.
-Quantities of a trillion units or more overflow (an error under ANSI mode).
+fractional digits. The whole and the fractional part of the price are therefore
+multiplied apart and added as ``DECIMAL(37,9)``, exact with nine fractional digits
+for every quantity. A product of 1e28 or more does not fit and gives NULL, so that
+one absurd row does not stop a job.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from shelfline.schemas import AMOUNT
 
-QUANTITY_DECIMAL = "decimal(12,0)"
+GROSS = "decimal(37,9)"
 
 
 def exact_gross(quantity: Column | str, unit_price: Column | str) -> Column:
     """quantity x unit_price as DECIMAL(37,9); NULL if either is NULL."""
-    return _c(quantity).cast(QUANTITY_DECIMAL) * _c(unit_price)
+    units, price = _c(quantity).cast("decimal(19,0)"), _c(unit_price).cast("decimal(24,9)")
+    whole = F.floor(price)
+    part = (price - whole).cast("decimal(10,9)")
+    return F.try_add((units * whole).try_cast(GROSS), (units * part).cast(GROSS)).try_cast(GROSS)
 
 
 def exact_net(quantity: Column | str, unit_price: Column | str, discount: Column | str) -> Column:

@@ -184,27 +184,46 @@ def overlap(stg_sales: DataFrame, stream_enriched: DataFrame) -> DataFrame:
     )
 
 
-def sell_through(stg_sales: DataFrame, stg_inventory: DataFrame, products: DataFrame) -> DataFrame:
-    """Sell-through per store and product: units sold / (units sold + units on hand at
-    the latest snapshot), with the product's category.
-
-    Sales and stock are each aggregated to one row per (store, sku) before they
-    are joined, so the join is between two tables of at most stores x skus rows.
+def sell_through(stg_sales: DataFrame, stg_inventory: DataFrame, stg_shipments: DataFrame,
+                 dim_product: DataFrame) -> DataFrame:
+    """Units sold over units available per store and product.
+
+    Available are the units of the pair's earliest stock count and all goods received after
+    it; without a count, all goods received. Returned goods and negative counts are taken as
+    they are, so the ratio may exceed 1; it is NULL unless units were available. Sales,
+    counts and deliveries without a store form a store of their own. The category is that
+    of the product's current version.
     """
-    sold = stg_sales.where(F.col("store_id").isNotNull()).groupBy("store_id", "sku").agg(
-        F.sum("quantity").alias("units_sold")
-    )
-    stock = stockout_latest(stg_inventory).select(
-        "store_id", "sku", F.col("units_on_hand").alias("units_on_hand_latest")
-    )
-    pairs = sold.join(stock, ["store_id", "sku"], "full")
-    available = F.coalesce(F.col("units_sold"), F.lit(0)) + F.greatest(
-        F.coalesce(F.col("units_on_hand_latest"), F.lit(0)), F.lit(0)
-    )
-    return pairs.join(products.select("sku", "category", "product_name"), "sku", "left").select(
-        "store_id", "category", "sku", "product_name",
-        F.coalesce("units_sold", F.lit(0)).alias("units_sold"),
-        "units_on_hand_latest",
-        F.when(available > 0, F.coalesce("units_sold", F.lit(0)) / available)
-        .alias("sell_through_rate"),
-    )
+    pair = ["store_id", "sku"]
+    known = stg_inventory.where(F.col("snapshot_date").isNotNull()
+                                & F.col("units_on_hand").isNotNull())
+    opening = known.groupBy(*pair).agg(
+        F.min("snapshot_date").alias("opened"),
+        F.min_by("units_on_hand", "snapshot_date").alias("opening_units"))
+    first, late = opening.select(F.struct(*pair).alias("_pair"), "opened"), F.col("received_date")
+    # As a struct the pair also matches where the store is NULL.
+    received = stg_shipments.withColumn("_pair", F.struct(*pair)).join(first, "_pair", "left").where(
+        F.col("opened").isNull() | late.isNull() | (late > F.col("opened")))
+    zero = F.lit(0).cast("bigint")
+    moves = (
+        stg_sales.select(*pair, F.col("quantity").alias("sold"), zero.alias("opening"),
+                         zero.alias("received"))
+        .unionByName(stg_inventory.select(*pair, zero.alias("sold"), zero.alias("opening"),
+                                          zero.alias("received")))
+        .unionByName(opening.select(*pair, zero.alias("sold"),
+                                    F.col("opening_units").alias("opening"), zero.alias("received")))
+        .unionByName(received.select(*pair, zero.alias("sold"), zero.alias("opening"),
+                                     F.col("units_received").alias("received")))
+        # A pair whose only deliveries came before its first count still has a row: the count's.
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    sums = moves.groupBy(*pair).agg(
+        total("sold").alias("units_sold"), total("opening").alias("opening_units"),
+        total("received").alias("units_received"))
+    available = F.col("opening_units") + F.col("units_received")
+    current = dim_product.where("is_current").select("sku", "category")
+    return sums.join(current, "sku", "left").select(
+        "store_id", "category", "sku", "units_sold", "opening_units", "units_received",
+        available.alias("units_available"),
+        F.when(available > 0, F.col("units_sold") / available).alias("sell_through"))
+

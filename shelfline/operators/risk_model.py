@@ -27,8 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FEATURES = ["units_on_hand", "units_in_transit", "sold_day", "sold_week", "days_of_cover",
-            "change"]
+FEATURES = ["units_on_hand", "units_in_transit", "sold_day", "sold_week", "change"]
 
 
 def daily_units(stg_sales: DataFrame) -> DataFrame:
@@ -42,7 +41,8 @@ def daily_units(stg_sales: DataFrame) -> DataFrame:
 
 def risk_features(stg_inventory: DataFrame, stg_sales: DataFrame, threshold: int = 20,
                   horizon: int = 3) -> DataFrame:
-    """One row per stock snapshot with features and (where the future is known) a label."""
+    """One row per stock snapshot with features and a label, which is NULL where
+    no later snapshot within the horizon tells."""
     inv = stg_inventory.where(F.col("snapshot_date").isNotNull()
                               & F.col("units_on_hand").isNotNull())
     rows = inv.join(daily_units(stg_sales), ["store_id", "sku", "snapshot_date"], "left") \
@@ -62,11 +62,11 @@ def risk_features(stg_inventory: DataFrame, stg_sales: DataFrame, threshold: int
         (F.col("units_on_hand") - F.lag("units_on_hand").over(pair)).cast("double")
         .alias("change"),
         F.when(last_day - F.col("day") >= horizon,
-               F.coalesce((future_min < threshold).cast("double"), F.lit(0.0))).alias("label"),
+               (future_min < threshold).cast("double")).alias("label"),
     )
-    rate = F.greatest(F.col("sold_week") / 7.0, F.lit(0.1))
-    return out.withColumn("days_of_cover", F.least(F.col("units_on_hand") / rate, F.lit(365.0))) \
-        .fillna(0.0, ["change"])
+    # NULL where nothing was sold in the week: the stock then lasts for no known time.
+    cover = F.when(F.col("sold_week") > 0, F.col("units_on_hand") * 7.0 / F.col("sold_week"))
+    return out.withColumn("days_of_cover", cover).fillna(0.0, ["change"])
 
 
 @dataclass
@@ -75,8 +75,9 @@ class RiskModel:
     holdout_auc: float | None
 
 
-def fit_risk_model(features: DataFrame, cutoff: str | None = None) -> RiskModel:
-    """Fit on labelled days before ``cutoff`` (default: the last fifth of days is held out)."""
+def fit_risk_model(features: DataFrame, cutoff: str | None = None, horizon: int = 3) -> RiskModel:
+    """Fit on labelled days whose label looks no further than ``cutoff`` (default: the last
+    fifth of days is held out). With too few days to hold any out, all are learned from."""
     labelled = features.where(F.col("label").isNotNull())
     if cutoff is None:
         bounds = labelled.agg(F.min("snapshot_date").alias("lo"),
@@ -86,13 +87,16 @@ def fit_risk_model(features: DataFrame, cutoff: str | None = None) -> RiskModel:
         span = (bounds.hi - bounds.lo).days
         cutoff = (bounds.lo + (bounds.hi - bounds.lo) * 0.8).isoformat() if span else \
             bounds.hi.isoformat()
-    train = labelled.where(F.col("snapshot_date") < F.lit(cutoff).cast("date"))
+    until = F.date_sub(F.lit(cutoff).cast("date"), horizon)
+    train = labelled.where(F.col("snapshot_date") < until)
     test = labelled.where(F.col("snapshot_date") >= F.lit(cutoff).cast("date"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
+    if not train.limit(1).count():
+        return RiskModel(pipeline.fit(labelled), None)
     model = pipeline.fit(train)
     auc = None
     if test.limit(1).count():

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_baskets(cleaned_sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct transaction ids per (store, UTC sale day), by HyperLogLog++."""
+def approx_distinct_baskets(cleaned_sales: DataFrame, lg_k: int = 13) -> DataFrame:
+    """Estimated distinct transaction ids per (store, UTC sale day), by HyperLogLog sketches
+    whose size grows with the group up to 2^lg_k registers."""
     return (
         cleaned_sales.where(F.col("sold_at").isNotNull())
         .groupBy("store_id", F.to_date("sold_at").alias("sale_date"))
-        .agg(F.approx_count_distinct("transaction_id", rsd).alias("est_baskets"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", lg_k)).alias("est_baskets"))
     )
 
 

@@ -83,6 +83,19 @@ def stage_inventory(raw: DataFrame) -> DataFrame:
     ).select(*INVENTORY_COLUMNS)
 
 
+def clean_shipments(raw: DataFrame) -> DataFrame:
+    """Goods-received lines with a shipment id and a sku; returned goods are negative."""
+    return raw.where(F.col("shipment_id").isNotNull() & F.col("sku").isNotNull()).withColumn(
+        "sku", norm_code("sku"))
+
+
+def stage_shipments(raw: DataFrame) -> DataFrame:
+    """One row per (shipment, sku): the line of the latest file, so that corrections win."""
+    order = [F.col("file_date").desc(),
+             *ascending_nulls_last(["store_id", "units_received", "received_date"])]
+    return keep_first(clean_shipments(raw), ["shipment_id", "sku"], order).drop("file_date")
+
+
 def clean_product(raw: DataFrame) -> DataFrame:
     """Product master rows with a sku: sku normalised, name and brand trimmed,
     category trimmed and lower-cased. Unknown categories stay as they are."""
@@ -121,7 +134,7 @@ def clean_stream_pos(events: DataFrame) -> DataFrame:
         F.col("store_id"),
         norm_code("sku").alias("sku"),
         F.col("qty").cast("bigint").alias("quantity"),
-        F.col("price").cast(PRICE).alias("unit_price"),
+        F.col("price").try_cast(PRICE).alias("unit_price"),
         F.col("event_ts").alias("sold_at"),
     )
 

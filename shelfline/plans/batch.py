@@ -226,7 +226,7 @@ def top_products(spark: SparkSession, data_dir: str, n: int | None = 10) -> Data
 def inventory_risk(spark: SparkSession, data_dir: str, n: int | None = 20) -> DataFrame:
     """Lowest stock positions across all snapshot days (default 20, at most 100)."""
     s = _star(spark, data_dir)
-    return reports.inventory_risk(s.fct_inventory, s.dim_store, s.dim_product, n)
+    return reports.inventory_risk(s.fct_inventory, s.dim_store_for_inventory, s.dim_product, n)
 
 
 def stockout_flag(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
@@ -254,7 +254,12 @@ def stream_batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def sell_through_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold over units available per store and product, with category."""
     s = _star(spark, data_dir)
-    return reports.sell_through(s.stg_sales, s.stg_inventory, s.stg_product)
+    return reports.sell_through(s.stg_sales, s.stg_inventory, s.stg_shipments, s.dim_product)
+
+
+def stg_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged shipments: one row per shipment and sku, the latest correction winning."""
+    return _star(spark, data_dir).stg_shipments
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str, threshold: int = 20,
@@ -264,7 +269,7 @@ def stockout_risk_model(spark: SparkSession, data_dir: str, threshold: int = 20,
     s = _star(spark, data_dir)
     features = risk_model.risk_features(s.stg_inventory, s.stg_sales, threshold, horizon)
     features = features.checkpoint()  # fitted several times over; cut the lineage once
-    fitted = risk_model.fit_risk_model(features)
+    fitted = risk_model.fit_risk_model(features, horizon=horizon)
     return risk_model.score_latest(fitted, features)
 
 

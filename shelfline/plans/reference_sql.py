@@ -532,7 +532,7 @@ BY_JOB = {
     "store_id_union": STORE_ID_UNION,
     "dim_store": DIM_STORE,
     "dim_product": DIM_PRODUCT,
-    "dim_date": DIM_DATE,
+    
     "product_history_replay": PRODUCT_HISTORY_REPLAY,
     "tagged_union": TAGGED_UNION,
     "reconcile_batch_wins": RECONCILE_BATCH_WINS,

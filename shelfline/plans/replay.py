@@ -28,21 +28,48 @@ def _midnight(day: str) -> str:
     return f"{day} 00:00:00"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def _folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders below ``root``, ascending; none if it does not exist."""
+    if not _exists(spark, root):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+
+
 class ProductHistory:
-    """Type 2 product history stored as successive versions under ``root``."""
+    """Type 2 product history stored as successive versions under ``root``.
+
+    Opening a folder that holds a history continues it from its latest complete version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
+        self.version, self.applied = 0, ""
         self.current: DataFrame | None = None
+        for name in _folders(spark, self.root):
+            if name.startswith("v") and _exists(spark, f"{self.root}/{name}/_SUCCESS"):
+                self.version, self.applied = int(name[1:6]), name[7:]
+                self.current = spark.read.parquet(f"{self.root}/{name}")
 
     def apply(self, raw_file: DataFrame, run_ts: str) -> DataFrame:
-        """Apply one product file at ``run_ts`` ('yyyy-MM-dd HH:mm:ss', UTC)."""
+        """Apply one product file at ``run_ts`` ('yyyy-MM-dd HH:mm:ss', UTC).
+
+        A file of a run time that the history already covers changes nothing."""
+        stamp = "".join(c for c in run_ts if c.isdigit())
+        if self.current is not None and stamp <= self.applied:
+            return self.current
         new = apply_snapshot(self.current, stage_file(raw_file), run_ts)
         self.version += 1
-        path = f"{self.root}/v{self.version:05d}"
-        new.write.mode("errorifexists").parquet(path)
+        self.applied = stamp
+        path = f"{self.root}/v{self.version:05d}-{stamp}"
+        new.write.mode("overwrite").parquet(path)  # only a run that broke off can have left it
         self.current = self.spark.read.parquet(path)
         return self.current
 
@@ -67,36 +94,22 @@ def replay_product_history(spark: SparkSession, raw_products: DataFrame, root: s
 LOAD_DAY = "load_date"
 
 
-def _load_days(spark: SparkSession, fact_root: str) -> list[str]:
-    """Load days present in the fact, from the partition folders (no data read)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(fact_root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    prefix = f"{LOAD_DAY}="
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
-
-
 def read_sales_fact(spark: SparkSession, fact_root: str) -> DataFrame:
     """The batch sales fact: per sales key, the row of the latest load that wrote it."""
     loads = spark.read.parquet(fact_root)
-    return keep_first(loads, ["sales_key"], [F.col(LOAD_DAY).desc()]).drop(LOAD_DAY)
+    order = [F.col(LOAD_DAY).desc(), F.col("sold_at").desc_nulls_last()]
+    return keep_first(loads, ["sales_key"], order).drop(LOAD_DAY)
 
 
 def high_water_mark(spark: SparkSession, fact_root: str):
     """Latest sale time in the fact, or None before the first load.
 
-    Every load adds only sales newer than the mark before it, so the latest load
-    that added rows holds the maximum: only that partition is read.
+    Reads that one column of all loads: a day that was loaded again may hold the latest
+    sale although later days were loaded before.
     """
-    for day in reversed(_load_days(spark, fact_root)):
-        row = spark.read.parquet(f"{fact_root}/{LOAD_DAY}={day}").agg(
-            F.max("sold_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
-        if row.n:
-            return row.m
-    return None
+    if not any(name.startswith(f"{LOAD_DAY}=") for name in _folders(spark, fact_root)):
+        return None
+    return spark.read.parquet(fact_root).agg(F.max("sold_at")).first()[0]
 
 
 def load_sales_day(spark: SparkSession, fact_root: str, day: str, day_rows: DataFrame,
@@ -106,10 +119,9 @@ def load_sales_day(spark: SparkSession, fact_root: str, day: str, day_rows: Data
     The day's landed rows are staged alone and their keys looked up against the
     product history as it stands at load time. Only sales strictly newer than the
     fact's high-water mark are kept (all of them on the first load, or while the
-    fact holds no sale time). They are written as the ``load_date=day`` partition
-    by dynamic partition overwrite: Spark writes the new files to a staging folder
-    and moves them in when the job commits, so the old fact stays readable until
-    the new partition is complete, and rerunning a day replaces only that day.
+    fact holds no sale time). They are added to the ``load_date=day`` partition: Spark
+    moves the new files in when the job commits, so the old fact stays readable until
+    then. Loading a day again adds what arrived since and keeps its earlier sales.
     A key loaded again later supersedes its earlier copy when the fact is read
     (:func:`read_sales_fact`), which is the upsert on the sales key.
 
@@ -123,7 +135,7 @@ def load_sales_day(spark: SparkSession, fact_root: str, day: str, day_rows: Data
     if mark is not None:
         keyed = keyed.where(F.col("sold_at") > F.lit(mark))
     (keyed.withColumn(LOAD_DAY, F.lit(day).cast("date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("append")
      .partitionBy(LOAD_DAY).parquet(fact_root))
     return read_sales_fact(spark, fact_root)
 

@@ -53,6 +53,10 @@ class Star:
     def stg_inventory(self) -> DataFrame:
         return staging.stage_inventory(self.raw.inventory)
 
+    @cached_property
+    def stg_shipments(self) -> DataFrame:
+        return staging.stage_shipments(self.raw.shipments)
+
     @cached_property
     def stg_product(self) -> DataFrame:
         return staging.stage_product(self.raw.products)
@@ -107,9 +111,9 @@ class Star:
 
     @cached_property
     def dim_store_for_inventory(self) -> DataFrame:
-        """The same rows as ``dim_store``, planned so an inventory query reuses its
-        inventory staging shuffle."""
-        return dims.dim_store(self.stg_sales, self.stg_inventory, shared="inventory")
+        """The stores that inventory rows refer to, with the keys of ``dim_store``: a key
+        depends on the store id alone, so no sale needs to be read."""
+        return dims.dim_store(self.stg_inventory)
 
     @cached_property
     def fct_inventory(self) -> DataFrame:
@@ -126,7 +130,8 @@ class Star:
         return facts.fct_sales_unified(self.reconciled, self.dim_product, self.dim_store,
                                        self.dim_date)
 
-    def materialize(self, store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    def materialize(self, store: Callable[[str, DataFrame], DataFrame],
+                    unified: bool = True) -> dict[str, DataFrame]:
         """Compute each mart once, in dependency order, through ``store``.
 
         ``store(name, df)`` persists a table and returns it read back (a Parquet
@@ -147,8 +152,9 @@ class Star:
             out["fct_sales"] = store("fct_sales", facts.fct_sales(self.sales_enriched, *keyed))
             out["fct_inventory"] = store("fct_inventory",
                                          facts.fct_inventory(self.stg_inventory, *keyed))
-            out["fct_sales_unified"] = store("fct_sales_unified",
-                                             facts.fct_sales_unified(self.tagged, *keyed))
+            if unified:
+                out["fct_sales_unified"] = store("fct_sales_unified",
+                                                 facts.fct_sales_unified(self.tagged, *keyed))
             return out
         finally:
             for df in cached:
@@ -156,12 +162,12 @@ class Star:
 
     def stored_marts(self) -> dict[str, DataFrame]:
         """The marts checkpointed to the shared checkpoint folder, for jobs that read
-        them many times (the data tests)."""
+        them many times (the data tests, none of which reads the combined fact)."""
         def store(name: str, df: DataFrame) -> DataFrame:
             # The tests read dim_product, not the history it is built from.
             return df if name == "product_snapshot" else df.checkpoint()
 
-        return self.materialize(store)
+        return self.materialize(store, unified=False)
 
     def marts(self) -> dict[str, DataFrame]:
         return {

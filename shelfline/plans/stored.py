@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.pos_events import EVENT_COLUMNS
 from shelfline.plans import build
-from shelfline.plans.replay import backfill_sales_fact, replay_product_history
+from shelfline.plans.replay import load_sales_days, replay_product_history
 from shelfline.session import configure, new_run_dir
 from shelfline.sources.landing import read_landing_all, write_landing
 from shelfline.sources.tables import RawTables, read_table, table_path
@@ -67,10 +67,11 @@ def product_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_sales_incremental_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch sales fact as incremental daily loads leave it, computed in one pass."""
+    """The batch sales fact after loading every landed day in turn into a stored fact."""
     configure(spark)
-    return backfill_sales_fact(spark, read_table(spark, data_dir, "raw_sales"),
-                               read_table(spark, data_dir, "raw_product_master"))
+    return load_sales_days(spark, read_table(spark, data_dir, "raw_sales"),
+                           read_table(spark, data_dir, "raw_product_master"),
+                           new_run_dir(spark, "sales_loads"))
 
 
 def landing_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,11 +64,22 @@ def _with_file_date(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("file_date", DateType())])
 
 
+RAW_SHIPMENTS = StructType(
+    [
+        StructField("shipment_id", StringType()),
+        StructField("store_id", StringType()),
+        StructField("sku", StringType()),
+        StructField("units_received", LongType()),
+        StructField("received_date", DateType()),
+    ]
+)
+
 # Stored raw tables: the landed columns plus the day of the file they came in.
 RAW_TABLE_SCHEMAS = {
     "raw_sales": _with_file_date(RAW_SALES),
     "raw_inventory": _with_file_date(RAW_INVENTORY),
     "raw_product_master": _with_file_date(RAW_PRODUCT_MASTER),
+    "raw_shipments": _with_file_date(RAW_SHIPMENTS),
 }
 
 POS_MESSAGES = StructType(

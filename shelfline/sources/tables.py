@@ -1,7 +1,7 @@
 """Raw tables stored as Parquet under one folder.
 
-The folder holds ``raw_sales``, ``raw_inventory``, ``raw_product_master`` and
-``pos_messages``, each a Parquet file or folder named ``<table>.parquet``.
+The folder holds ``raw_sales``, ``raw_inventory``, ``raw_product_master``,
+``raw_shipments`` and ``pos_messages``, each a Parquet file or folder named ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.schemas import RAW_TABLE_SCHEMAS
 
-RAW_TABLES = ("raw_sales", "raw_inventory", "raw_product_master", "pos_messages")
+RAW_TABLES = ("raw_sales", "raw_inventory", "raw_product_master", "raw_shipments", "pos_messages")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,7 +41,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class RawTables:
-    """The four raw tables of one folder, each opened on first use."""
+    """The raw tables of one folder, each opened on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
         self._spark = spark
@@ -71,6 +71,10 @@ class RawTables:
     def products(self) -> DataFrame:
         return self._get("raw_product_master")
 
+    @property
+    def shipments(self) -> DataFrame:
+        return self._get("raw_shipments")
+
     @property
     def messages(self) -> DataFrame:
         return self._get("pos_messages")

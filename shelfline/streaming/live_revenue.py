@@ -19,7 +19,7 @@ from shelfline.session import configure
 
 def store_totals(events: DataFrame) -> DataFrame:
     """events, units and revenue per store id exactly as sent; NULL products are ignored."""
-    revenue = exact_gross("qty", F.col("price").cast(PRICE))
+    revenue = exact_gross("qty", F.col("price").try_cast(PRICE))
     return events.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("qty").alias("units"),

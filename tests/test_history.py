@@ -62,3 +62,16 @@ def test_snapshot_days(spark):
     n1 = apply_snapshot(None, _file(spark, [("A", "x", None, "c", 1)]), "2024-01-01 00:00:00")
     n2 = apply_snapshot(n1, _file(spark, [("A", "x", None, "c", 1)]), "2024-01-02 00:00:00")
     assert n2.count() == 1
+
+
+def test_history_continues_across_runs(spark, scratch):
+    from shelfline.plans.replay import ProductHistory
+
+    schema = "sku string, product_name string, brand string, category string, pack_size bigint"
+    file = lambda pack: spark.createDataFrame([("SKU1", "Soap", "Alder", "home_care", pack)], schema)
+    ProductHistory(spark, f"{scratch}/h").apply(file(1), "2024-03-01 00:00:00")
+    again = ProductHistory(spark, f"{scratch}/h")
+    assert again.apply(file(9), "2024-03-01 00:00:00").count() == 1
+    assert again.apply(file(2), "2024-03-08 00:00:00").count() == 2
+    rows = ProductHistory(spark, f"{scratch}/h").current.orderBy("valid_from").collect()
+    assert [(r.pack_size, r.valid_to is None) for r in rows] == [(1, False), (2, True)]

@@ -65,6 +65,11 @@ def test_daily_loads_by_hand(spark, scratch):
     assert len(keys) == 3  # TX1 keeps the first SKU0001 version, TX5 gets the new one
     again = load_sales_day(spark, fact_root, "2024-03-02", day2, history.current)
     assert_rows_equal(again.collect(), v2_rows, label="rerun")
+    # A sale that arrives after the day was loaded joins the ones before it.
+    late = spark.createDataFrame([
+        ("TX9", "S001", "SKU0001", 1, D("10"), D("0"), dt.datetime(2024, 3, 2, 12, 0))], sales_schema)
+    more = load_sales_day(spark, fact_root, "2024-03-02", day2.union(late), history.current)
+    assert more.count() == len(v2_rows) + 1
     # Only the loaded day's partition is written.
     assert sorted(r.load_date.isoformat() for r in
                   spark.read.parquet(fact_root).select("load_date").distinct().collect()) \

@@ -15,7 +15,7 @@ JOBS = [batch.stg_sales, batch.stg_inventory, batch.stg_stream_pos, batch.fct_sa
         batch.fct_inventory, batch.fct_sales_unified, batch.revenue_by_category,
         batch.top_products, batch.inventory_risk, batch.category_share, batch.quality_report,
         batch.approx_distinct_baskets, batch.approx_top_skus, batch.stream_batch_overlap,
-        batch.reconcile_batch_wins, stored.fct_sales_incremental_replay]
+        batch.reconcile_batch_wins]
 
 
 def executed_plan(df) -> str:

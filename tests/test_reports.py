@@ -85,12 +85,21 @@ def test_sell_through_by_brute_force(spark):
         ("S3", "C", dt.date(2024, 6, 2), 0, 4), ("S2", "B", dt.date(2024, 6, 1), -2, 0),
     ], "store_id string, sku string, snapshot_date date, units_on_hand bigint, "
        "units_in_transit bigint")
-    products = spark.createDataFrame([("A", "oral_care", "Paste")],
-                                     "sku string, category string, product_name string")
-    got = {(r.store_id, r.sku): (r.category, r.units_sold, r.sell_through_rate)
-           for r in reports.sell_through(sales, inv, products).collect()}
-    assert got == {("S1", "A"): ("oral_care", 5, 5 / 10), ("S2", "B"): (None, 5, 1.0),
-                   ("S3", "C"): (None, 0, None)}
+    d = dt.date
+    shipments = spark.createDataFrame([
+        ("d1", "S1", "A", 4, d(2024, 6, 1)), ("d2", "S1", "A", 8, d(2024, 6, 2)),
+        ("d3", "S1", "A", 2, None), ("d4", None, "A", 3, d(2024, 6, 2)),
+        ("d5", "S4", "A", -1, d(2024, 6, 1)),
+    ], "shipment_id string, store_id string, sku string, units_received bigint, "
+       "received_date date")
+    products = spark.createDataFrame([("A", "oral_care", True), ("A", "old", False)],
+                                     "sku string, category string, is_current boolean")
+    got = {(r.store_id, r.sku): tuple(r)[1:2] + tuple(r)[3:]
+           for r in reports.sell_through(sales, inv, shipments, products).collect()}
+    assert got == {
+        ("S1", "A"): ("oral_care", 5, 10, 10, 20, 5 / 20), ("S2", "B"): (None, 5, -2, 0, -2, None),
+        ("S3", "C"): (None, 0, 0, 0, 0, None), (None, "A"): ("oral_care", 9, 0, 3, 3, 3.0),
+        ("S4", "A"): ("oral_care", 0, 0, -1, -1, None)}
 
 
 def test_reports_over_stored_marts(spark, scratch):
