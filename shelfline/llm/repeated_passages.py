@@ -80,7 +80,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     so a part can come out shorter than with all pairs compared. Null, empty and shorter texts have none.
     """
     with scratch_tables(docs.sparkSession, "repeated-passages") as store:
-        suffixes = store(only_shared(places(docs, _suffixes(least, BEGINNING))), "suffixes")
+        everything = store(places(docs, _suffixes(least, BEGINNING)), "all")
+        suffixes = store(only_shared(everything), "suffixes")
         seeds = neighbours(suffixes).groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("seeds"))
         matches = with_texts(docs, seeds.checkpoint()).mapInArrow(
             _extend(least), "node bigint, first_word bigint, n_words bigint, other bigint"
