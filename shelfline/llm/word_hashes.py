@@ -59,12 +59,11 @@ def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def windows(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash for each window of ``n`` words, in order."""
+    """A hash for each window of ``n`` words, in order; the work does not grow with ``n``."""
     count = max(0, len(hashes) - n + 1)
-    out = np.full(count, n, np.uint64)
-    for k in range(n):
-        out = mix(out * _BASE + hashes[k : k + count])
-    return out
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])))
+    return mix((sums[n : n + count] - sums[:count]) * down[:count] + np.uint64(n))
 
 
 def shingles(text: bytes, n: int) -> np.ndarray:
