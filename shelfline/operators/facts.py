@@ -118,3 +118,28 @@ def upsert(target: DataFrame | None, updates: DataFrame, key: str = "sales_key")
     if target is None:
         return updates
     return target.join(updates.select(key), key, "left_anti").unionByName(updates)
+
+
+COMPARED = ["sold_at", "quantity", "gross_amount", "discount_amount", "net_amount"]
+
+
+def keyed_sales(enriched: DataFrame) -> DataFrame:
+    """The sales key and measures of the batch sales fact, without its dimension keys."""
+    return enriched.select(
+        surrogate_key("transaction_id", "sku").alias("sales_key"), "sold_at", "quantity",
+        "gross_amount", F.col("discount_amount").cast(AMOUNT).alias("discount_amount"), "net_amount")
+
+
+def differences(full: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Sales keys on which a loaded fact disagrees with a full build.
+
+    ``status`` is 'missing' if only the full build has the key, 'extra' if only the loaded fact
+    has it, and 'outdated' if a measure differs (NULL equals NULL). Dimension keys are not compared.
+    """
+    side = lambda df: df.select("sales_key", F.struct(*COMPARED).alias("row"))
+    both = side(full).alias("f").join(side(loaded).alias("l"), "sales_key", "full")
+    status = (F.when(F.col("l.row").isNull(), "missing").when(F.col("f.row").isNull(), "extra")
+              .when(~F.col("f.row").eqNullSafe(F.col("l.row")), "outdated"))
+    shown = [F.col(f"{s}.row.{c}").alias(f"{name}_{c}") for s, name in (("f", "full"), ("l", "loaded"))
+             for c in ("sold_at", "quantity", "net_amount")]
+    return both.select("sales_key", status.alias("status"), *shown).where("status is not null")

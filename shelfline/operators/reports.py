@@ -227,3 +227,25 @@ def sell_through(stg_sales: DataFrame, stg_inventory: DataFrame, stg_shipments:
         available.alias("units_available"),
         F.when(available > 0, F.col("units_sold") / available).alias("sell_through"))
 
+
+
+def by_product_version(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Number of sales, units and net amount of every product version, sold or not.
+
+    A sale belongs to the version of its sku that was valid when it was sold; one at the moment
+    of a change belongs to the new version. Sales that no version covers form one row per sku,
+    with NULL in the version's columns.
+    """
+    details = ["valid_from", "valid_to", "product_name", "brand", "category", "pack_size"]
+    versions = dim_product.select("sku", *details)
+    at = F.col("sold_at")
+    valid = (F.col("s.sku") == F.col("v.sku")) & (F.col("valid_from") <= at) & (
+        F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    sold = sales.alias("s").join(versions.alias("v"), valid, "left").select(
+        "s.sku", *details, F.lit(1).alias("sale"), "quantity", "net_amount")
+    unsold = versions.withColumns({
+        "sale": F.lit(0), "quantity": F.lit(None).cast("bigint"),
+        "net_amount": F.lit(None).cast(sales.schema["net_amount"].dataType)})
+    return sold.unionByName(unsold).groupBy("sku", *details).agg(
+        F.sum("sale").alias("sales"), F.sum("quantity").alias("units_sold"),
+        _sum_double("net_amount").alias("net_amount"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.keys import surrogate_key
 from shelfline.operators import dimensions as dims
-from shelfline.operators import facts, quality, reports, risk_model, sketches, staging
+from shelfline.operators import facts, quality, reports, risk_model, sketches, staging, stock
 from shelfline.operators.pos_events import assign_window, parse_events
+from shelfline.plans.replay import backfill_sales_fact
 from shelfline.plans.star import Star
 from shelfline.session import configure
 from shelfline.sources.tables import read_table, spread
@@ -257,6 +258,25 @@ def sell_through_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sell_through(s.stg_sales, s.stg_inventory, s.stg_shipments, s.dim_product)
 
 
+def stock_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock count against the one before it, goods received and units sold."""
+    s = _star(spark, data_dir)
+    return stock.stock_variance(s.stg_inventory, s.stg_shipments, s.reconciled)
+
+
+def sales_by_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of every product version, each sale credited to the version valid at its time."""
+    s = _star(spark, data_dir)
+    return reports.by_product_version(s.reconciled, s.dim_product)
+
+
+def fct_sales_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch sales that the daily loads skipped or left outdated, against a full build."""
+    s = _star(spark, data_dir)
+    loaded = backfill_sales_fact(spark, s.raw.sales, s.raw.products)
+    return facts.differences(facts.keyed_sales(s.sales_enriched), loaded)
+
+
 def stg_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged shipments: one row per shipment and sku, the latest correction winning."""
     return _star(spark, data_dir).stg_shipments

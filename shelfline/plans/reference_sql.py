@@ -511,8 +511,60 @@ UNION ALL SELECT 'fct_sales', count(*) FROM fct_sales
 UNION ALL SELECT 'fct_inventory', count(*) FROM fct_inventory
 UNION ALL SELECT 'fct_sales_unified', count(*) FROM fct_sales_unified"""
 
+STOCK_VARIANCE = STAR_CTES + f""",
+received AS (
+  SELECT * FROM (
+    SELECT *, upper({_trim('sku')}) AS code, row_number() OVER (
+      PARTITION BY shipment_id, upper({_trim('sku')})
+      ORDER BY file_date DESC, store_id ASC NULLS LAST, units_received ASC NULLS LAST,
+               received_date ASC NULLS LAST) AS rn
+    FROM raw_shipments WHERE shipment_id IS NOT NULL AND sku IS NOT NULL) WHERE rn = 1
+),
+counts AS (
+  SELECT *, lag(snapshot_date) OVER pair AS previous_date, lag(units_on_hand) OVER pair AS previous_units
+  FROM stg_inventory WHERE snapshot_date IS NOT NULL AND units_on_hand IS NOT NULL
+  WINDOW pair AS (PARTITION BY store_id, sku ORDER BY snapshot_date)
+),
+goods AS (
+  SELECT c.store_id, c.sku, c.snapshot_date, sum(r.units_received) AS units
+  FROM counts c JOIN received r ON r.store_id = c.store_id AND r.code = c.sku
+    AND r.received_date > c.previous_date AND r.received_date <= c.snapshot_date
+  GROUP BY ALL
+),
+sold AS (
+  SELECT c.store_id, c.sku, c.snapshot_date, sum(s.quantity) AS units
+  FROM counts c JOIN reconciled s ON s.store_id = c.store_id AND s.sku = c.sku
+    AND CAST(s.sold_at AS DATE) > c.previous_date AND CAST(s.sold_at AS DATE) <= c.snapshot_date
+  GROUP BY ALL
+)
+SELECT store_id, sku, snapshot_date, previous_date, previous_units,
+       coalesce(goods.units, 0) AS units_received, coalesce(sold.units, 0) AS units_sold,
+       previous_units + coalesce(goods.units, 0) - coalesce(sold.units, 0) AS expected_units,
+       units_on_hand,
+       units_on_hand - previous_units - coalesce(goods.units, 0) + coalesce(sold.units, 0) AS variance
+FROM counts LEFT JOIN goods USING (store_id, sku, snapshot_date)
+  LEFT JOIN sold USING (store_id, sku, snapshot_date)
+WHERE previous_date IS NOT NULL"""
+
+SALES_BY_PRODUCT_VERSION = STAR_CTES + """,
+credited AS (
+  SELECT s.sku, p.valid_from, s.quantity, s.net_amount
+  FROM reconciled s LEFT JOIN dim_product p ON p.sku = s.sku AND s.sold_at >= p.valid_from
+    AND (p.valid_to IS NULL OR s.sold_at < p.valid_to)
+)
+SELECT p.sku, p.valid_from, p.valid_to, p.product_name, p.brand, p.category, p.pack_size,
+       count(c.sku) AS sales, sum(c.quantity) AS units_sold,
+       CAST(sum(c.net_amount) AS DOUBLE) AS net_amount
+FROM dim_product p LEFT JOIN credited c ON c.sku = p.sku AND c.valid_from = p.valid_from
+GROUP BY ALL
+UNION ALL
+SELECT sku, NULL, NULL, NULL, NULL, NULL, NULL, count(*), sum(quantity), CAST(sum(net_amount) AS DOUBLE)
+FROM credited WHERE valid_from IS NULL GROUP BY sku"""
+
 # Job name -> reference SQL.
 BY_JOB = {
+    "stock_variance": STOCK_VARIANCE,
+    "sales_by_product_version": SALES_BY_PRODUCT_VERSION,
     "clean_sales": CLEAN_SALES,
     "clean_inventory": CLEAN_INVENTORY,
     "clean_product": CLEAN_PRODUCT,

@@ -83,12 +83,19 @@ def landing_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored marts of a new warehouse, with the row count of each."""
+    return build_warehouse(spark, data_dir, new_run_dir(spark, "warehouse"))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Stream ingest, product history replay, then the stored marts and their tests.
 
-    Returns the row count of each stored mart.
+    A warehouse that ``root`` already holds is continued: the stream takes only new messages,
+    the history only new catalog files, and the marts are stored anew. Returns the row count
+    of each stored mart.
     """
     configure(spark)
-    run_dir = new_run_dir(spark, "warehouse")
+    run_dir = root.rstrip("/")
     paths = pos_stream_paths(run_dir, table_path(data_dir, "pos_messages"))
     streams = run_pos_stream(spark, paths)
     raw = RawTables.load(spark, data_dir)

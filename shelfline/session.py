@@ -11,6 +11,8 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/shelfline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def run_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder like :func:`new_run_dir` that goes when the block ends."""
+    folder = new_run_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,9 +2,12 @@
 
 Files are standard CSV: double-quote quoting with doubled quotes inside
 values, an empty field for NULL and ``""`` for an empty string, text written
-and read exactly as it is (no trimming), timestamps as ISO 8601 in UTC with
+and read exactly as it is (no trimming, line breaks kept in quotes), timestamps as ISO 8601 in UTC with
 microseconds, decimals in plain notation. They are always read with a
 declared schema, never inferred.
+
+As values may hold line breaks, one task reads a file from its start to its end; large days
+are therefore written as several files.
 """
 
 from __future__ import annotations
@@ -14,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType, TimestampType
 
 from shelfline.schemas import LANDING_SCHEMAS
+from shelfline.session import run_dir
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
 
 _COMMON = {
     "header": "true",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -31,9 +36,13 @@ _COMMON = {
 # (``""``) as ``emptyValue``; a sentinel that never occurs in data keeps them apart,
 # so the first reads as NULL and the second as an empty string.
 _NULL_SENTINEL = "\u0000"
-READ_OPTIONS = {**_COMMON, "mode": "FAILFAST", "nullValue": _NULL_SENTINEL, "emptyValue": ""}
+READ_OPTIONS = {**_COMMON, "multiLine": "true", "mode": "FAILFAST", "nullValue": _NULL_SENTINEL,
+                "emptyValue": ""}
 WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 
+#: Rows after which a task begins another file.
+ROWS_PER_FILE = 1_000_000
+
 DAY_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
 
 
@@ -81,6 +90,17 @@ def read_landing_all(spark: SparkSession, root: str, domain: str,
     return with_file_date(df)
 
 
+def read_landing_days(spark: SparkSession, root: str, domain: str, days: list[str],
+                      schema: StructType | None = None) -> DataFrame:
+    """The given landed days of a domain in one read, with ``file_date``."""
+    df = (
+        spark.read.options(**READ_OPTIONS)
+        .schema(domain_schema(domain, schema))
+        .csv([day_path(root, domain, day) for day in days])
+    )
+    return with_file_date(df)
+
+
 def _as_text(df: DataFrame) -> DataFrame:
     """Render decimals in plain notation and timestamps as ISO 8601 UTC text."""
     cols = []
@@ -101,7 +121,8 @@ def write_landing_day(df: DataFrame, root: str, domain: str, day: str,
     if single_file:
         out = out.coalesce(1)
     path = day_path(root, domain, day)
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    limit = 0 if single_file else ROWS_PER_FILE
+    out.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=limit).csv(path)
     return path
 
 
@@ -109,15 +130,20 @@ def write_landing(df: DataFrame, root: str, domain: str, day_col: str = "file_da
                   single_file: bool = False) -> list[str]:
     """Write every row under ``<root>/<domain>/<day>/`` by ``day_col``.
 
-    One write per day (the day list is one value per landed file); writing a day
-    again replaces that folder's contents.
+    Rows are first dealt into one folder per day in a single pass, so that writing a day reads
+    that day alone (the day list is one value per landed file). Writing a day again replaces
+    that folder's contents.
     """
+    spark = df.sparkSession
     days = [r[0] for r in df.select(day_col).distinct().orderBy(day_col).collect()]
+    if None in days:
+        raise ValueError(f"rows without {day_col} cannot be landed")
     paths = []
-    for day in days:
-        if day is None:
-            raise ValueError(f"rows without {day_col} cannot be landed")
-        text = day.strftime("%Y-%m-%d")
-        part = df.where(F.col(day_col) == F.lit(text).cast("date")).drop(day_col)
-        paths.append(write_landing_day(part, root, domain, text, single_file))
+    with run_dir(spark, "landing-days") as folder:
+        df.write.partitionBy(day_col).parquet(f"{folder}/days")
+        rows = df.drop(day_col)
+        for day in days:
+            text = day.strftime("%Y-%m-%d")
+            part = spark.read.schema(rows.schema).parquet(f"{folder}/days/{day_col}={text}")
+            paths.append(write_landing_day(part, root, domain, text, single_file))
     return paths

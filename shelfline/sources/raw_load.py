@@ -23,9 +23,13 @@ def load_raw(df: DataFrame, target: str) -> None:
 def load_raw_partition(df: DataFrame, target: str, day: str,
                        partition_col: str = "file_date") -> None:
     """Replace only the ``day`` partition of the raw table at ``target``."""
+    load_raw_days(df.withColumn(partition_col, F.lit(day).cast("date")), target, partition_col)
+
+
+def load_raw_days(df: DataFrame, target: str, partition_col: str = "file_date") -> None:
+    """Replace the partitions of all days that ``df`` holds, and no others."""
     (
-        df.withColumn(partition_col, F.lit(day).cast("date"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target)

@@ -74,3 +74,20 @@ def test_daily_loads_by_hand(spark, scratch):
     assert sorted(r.load_date.isoformat() for r in
                   spark.read.parquet(fact_root).select("load_date").distinct().collect()) \
         == ["2024-03-01", "2024-03-02"]
+
+
+@pytest.mark.parametrize("data_dir", data_dirs("sf0.001", "odd"))
+def test_missed_rows_make_up_the_difference(spark, data_dir):
+    from shelfline.operators.facts import COMPARED, keyed_sales
+    from shelfline.plans import batch
+    from shelfline.plans.star import Star
+
+    columns = ["sales_key", *COMPARED]
+    star = Star.load(spark, data_dir)
+    missed = {r.sales_key: r.status for r in batch.fct_sales_missed_rows(spark, data_dir).collect()}
+    full = {r.sales_key: r for r in keyed_sales(star.sales_enriched).select(columns).collect()}
+    loaded = {r.sales_key: r for r in
+              backfill_sales_fact(spark, star.raw.sales, star.raw.products).select(columns).collect()}
+    want = {k: "missing" if k not in loaded else "extra" if k not in full else "outdated"
+            for k in full.keys() | loaded.keys() if full.get(k) != loaded.get(k)}
+    assert missed == want

@@ -14,7 +14,7 @@ from tests.compare import assert_rows_equal
 D = decimal.Decimal
 UTC = dt.timezone.utc
 
-# Made-up sales lines with awkward text: tabs, quotes, commas, blanks, NULLs, Unicode.
+# Made-up sales lines with awkward text: tabs, quotes, commas, blanks, line breaks, NULLs, Unicode.
 ROWS = [
     ("t1", "S001", "SKU000001", 2, D("1.50"), D("0"), dt.datetime(2024, 6, 1, 9, 0, 0, 123456),
      dt.date(2024, 6, 1)),
@@ -25,6 +25,7 @@ ROWS = [
      dt.date(2024, 6, 2)),
     ('t"4,', "Sé", "  ", 3, None, D("2"), dt.datetime(2023, 12, 31, 23, 59, 59),
      dt.date(2024, 6, 2)),
+    ("two\nlines", "a\r\nb", '"\n', 1, D("1"), D("0"), dt.datetime(2024, 6, 2, 9), dt.date(2024, 6, 2)),
     ("007", "", "SKU薄", 0, D("9.99"), D("10.00"), dt.datetime(2024, 6, 2, 0, 0),
      dt.date(2024, 6, 3)),
 ]
@@ -40,7 +41,7 @@ def test_round_trip_keeps_every_value(spark, scratch):
     assert back.columns == [*RAW_SALES.fieldNames(), "file_date"]
     assert_rows_equal(back.collect(), df.collect(), label="round trip")
     one_day = read_landing(spark, f"{scratch}/landing", "sales", "2024-06-02").collect()
-    assert len(one_day) == 2
+    assert len(one_day) == 3
 
 
 def test_partition_load_replaces_only_its_day(spark, scratch):
@@ -57,7 +58,7 @@ def test_partition_load_replaces_only_its_day(spark, scratch):
     load_landed_day(spark, land, "sales", "2024-06-01", target, partitioned=True)
     got = spark.read.parquet(target)
     assert got.where("file_date = '2024-06-01'").count() == 1
-    assert got.where("file_date <> '2024-06-01'").count() == 3
+    assert got.where("file_date <> '2024-06-01'").count() == 4
 
 
 def test_full_refresh_keeps_only_last_load(spark, scratch):
@@ -96,3 +97,9 @@ def test_arrival_ingest_loads_each_file_once_across_a_stop(spark, scratch):
     await_all([start_arrival_ingest(spark, land, "sales", target, cp)])
     await_all([start_arrival_ingest(spark, land, "sales", target, cp)])
     assert_rows_equal(spark.read.parquet(target).collect(), df.collect(), label="arrivals")
+    # A day that lands again replaces its rows.
+    write_landing_day(df.where("transaction_id = 't3'").drop("file_date"), land, "sales", "2024-06-02")
+    await_all([start_arrival_ingest(spark, land, "sales", target, cp)])
+    got = spark.read.parquet(target)
+    assert [r.transaction_id for r in got.where("file_date = '2024-06-02'").collect()] == ["t3"]
+    assert got.where("file_date <> '2024-06-02'").count() == 4

@@ -10,7 +10,7 @@ from shelfline.plans.reference_sql import BY_JOB
 from tests.compare import assert_rows_equal
 from tests.conftest import data_dirs
 
-RAW = ("raw_sales", "raw_inventory", "raw_product_master", "pos_messages")
+RAW = ("raw_sales", "raw_inventory", "raw_product_master", "raw_shipments", "pos_messages")
 
 # Results whose row order is part of the answer.
 ORDERED = {"revenue_trend", "revenue_by_category", "revenue_by_store", "category_share",
