@@ -18,7 +18,8 @@ import math
 import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -64,6 +65,20 @@ def _token_bytes(encode, known: dict[str, bytes], text: str, fold_case: bool) ->
     return b"".join(map(known.__getitem__, parts))
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[str, bytes], bool]:
+    """How to encode words, the words encoded so far, and whether case is folded. A worker runs
+    many tasks; it loads the tokenizer and learns each word for all of them."""
+    import os
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+
+    loaded = Tokenizer.from_str(model)
+    encode = lambda words: [e.ids for e in loaded.encode_batch(words, add_special_tokens=False)]
+    return encode, {}, encode(["Aa Bb"]) == encode(["aa bb"])
+
+
 def tokenized(
     docs: DataFrame,
     tokenizer: str,
@@ -82,15 +97,7 @@ def tokenized(
     schema = f"doc_id {kind.simpleString()}, {PIECES}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        loaded = Tokenizer.from_str(model)
-        encode = lambda words: [e.ids for e in loaded.encode_batch(words, add_special_tokens=False)]
-        fold_case = encode(["Aa Bb"]) == encode(["aa bb"])
-        known: dict[str, bytes] = {}
+        encode, known, fold_case = _encoder(model)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             ids_of = batch.column("doc_id")
