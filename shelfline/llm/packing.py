@@ -14,7 +14,9 @@ The outcome says which ranks of each length go where; ranks are counted on the c
 
 from __future__ import annotations
 
+import json
 import math
+import os
 import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
@@ -22,6 +24,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 #: Distinct words whose ids a worker remembers; then it starts anew.
 REMEMBERED = 1_000_000
+#: Marks after a word that are encoded apart from it.
+MARKS = ".,;:!?#*$%&|<>"
 
 PIECES = (
     "piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
@@ -54,29 +59,64 @@ def _token_bytes(encode, known: dict[str, bytes], text: str, fold_case: bool) ->
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = set(parts)
-        # Letters and the mark after them are separate tokens to these tokenizers.
-        ends = {p for p in new if p[-1:] in (".", ",") and p[:-1].isalpha()}
-        bare = {p[:-1] for p in ends} | {p[-1] for p in ends} | (new - ends)
-        learn = list(bare.difference(known))
-        for part, ids in zip(learn, encode(learn), strict=True):
-            known[part] = struct.pack(f"<{len(ids)}I", *ids)
-        for part in ends:
-            known[part] = known[part[:-1]] + known[part[-1]]
+        # Letters and the marks after them are separate tokens to these tokenizers.
+        marked = {}
+        for part in new:
+            letters = part.rstrip(MARKS)
+            if len(letters) < len(part) and letters.isalpha():
+                marked[part] = letters, part[len(letters) :]
+        learn = list({half for halves in marked.values() for half in halves}.union(new.difference(marked)).difference(known))
+        known.update(zip(learn, encode(learn), strict=True))
+        for part, (letters, marks) in marked.items():
+            known[part] = known[letters] + known[marks]
     return b"".join(map(known.__getitem__, parts))
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[str, bytes], bool]:
-    """How to encode words, the words encoded so far, and whether case is folded. A worker runs
-    many tasks; it loads the tokenizer and learns each word for all of them."""
-    import os
+def _word_encoder(model: str) -> Callable[[list[str]], list[bytes]]:
+    """A function that gives the ids of each of many words.
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    Handing words over one by one costs as much as encoding them. Where the vocabulary marks
+    the tokens that end a word, words of letters alone go in together and are told apart by these.
+    """
     from tokenizers import Tokenizer
 
     loaded = Tokenizer.from_str(model)
-    encode = lambda words: [e.ids for e in loaded.encode_batch(words, add_special_tokens=False)]
-    return encode, {}, encode(["Aa Bb"]) == encode(["aa bb"])
+    suffix = json.loads(model)["model"].get("end_of_word_suffix")
+    vocabulary = loaded.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix:
+        ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def singly(words: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in loaded.encode_batch(words, add_special_tokens=False)]
+
+    def together(words: list[str]) -> list[bytes]:
+        ids = np.array(loaded.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = 4 * (np.flatnonzero(ends_word[ids]) + 1)
+        if len(ends) != len(words):  # a letter to Python that the tokenizer splits off
+            return singly(words)
+        packed_ids, ends = ids.tobytes(), ends.tolist()
+        return [packed_ids[start:end] for start, end in zip([0, *ends], ends)]
+
+    def encode(words: list[str]) -> list[bytes]:
+        plain = [w for w in words if w.isalpha()] if suffix else []
+        if not plain:
+            return singly(words)
+        found = dict(zip(plain, together(plain), strict=True))
+        other = [w for w in words if w not in found]
+        found.update(zip(other, singly(other), strict=True))
+        return [found[w] for w in words]
+
+    return encode
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> tuple[Callable[[list[str]], list[bytes]], dict[str, bytes], bool]:
+    """How to encode words, the words encoded so far, and whether case is folded. A worker runs
+    many tasks; it loads the tokenizer and learns each word for all of them."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    encode = _word_encoder(model)
+    return encode, {}, encode(["Aa", "Bb."]) == encode(["aa", "bb."])
 
 
 def tokenized(
