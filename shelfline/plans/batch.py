@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.keys import surrogate_key
 from shelfline.operators import dimensions as dims
-from shelfline.operators import facts, quality, reports, risk_model, sketches, staging, stock
+from shelfline.operators import baskets, facts, quality, reports, risk_model, sketches, staging, stock
 from shelfline.operators.pos_events import assign_window, parse_events
 from shelfline.plans.replay import backfill_sales_fact
 from shelfline.plans.star import Star
@@ -277,6 +277,11 @@ def fct_sales_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.differences(facts.keyed_sales(s.sales_enriched), loaded)
 
 
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together: shared baskets and lift of every pair."""
+    return baskets.basket_pairs(clean_sales(spark, data_dir))
+
+
 def stg_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged shipments: one row per shipment and sku, the latest correction winning."""
     return _star(spark, data_dir).stg_shipments

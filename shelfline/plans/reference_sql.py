@@ -461,7 +461,7 @@ LEFT JOIN msg_nan n USING (msg_id)
 JOIN parsed p USING (msg_id)
 WHERE NOT coalesce(p.accepted, false)"""
 
-FCT_SALES_INCREMENTAL_REPLAY = STAR_CTES + f"""
+_DAY_FACT = STAR_CTES + f"""
 , day_clean AS (
   SELECT file_date, transaction_id, store_id, upper({_trim('sku')}) AS sku, qty AS quantity,
          unit_price, discount AS discount_amount, {_utc('sold_at')} AS sold_at
@@ -496,12 +496,32 @@ day_fact AS (
     AND p.valid_from <= CAST(l.file_date AS TIMESTAMP)
     AND (p.valid_to IS NULL OR p.valid_to > CAST(l.file_date AS TIMESTAMP))
   LEFT JOIN dim_date d ON CAST(l.sold_at AS DATE) = d.date
-)
+)"""
+
+FCT_SALES_INCREMENTAL_REPLAY = _DAY_FACT + """
 SELECT sales_key, product_key, store_key, date_key, sold_at, quantity, gross_amount,
        discount_amount, net_amount
 FROM (SELECT *, row_number() OVER (PARTITION BY sales_key ORDER BY file_date DESC) AS rn
       FROM day_fact) WHERE rn = 1"""
 
+FCT_SALES_DAILY_LOADS = _DAY_FACT + """
+SELECT sales_key, file_date AS loaded_on,
+       lead(file_date) OVER (PARTITION BY sales_key ORDER BY file_date) AS replaced_on,
+       product_key, store_key, date_key, sold_at, quantity, gross_amount, discount_amount,
+       net_amount
+FROM day_fact"""
+
+BASKET_PAIRS = STAR_CTES + """
+, held AS (SELECT DISTINCT transaction_id, sku FROM clean_sales WHERE sku <> ''),
+holding AS (SELECT sku, count(*) AS n FROM held GROUP BY sku)
+SELECT sku_a, sku_b, baskets, a.n AS baskets_a, b.n AS baskets_b,
+       CAST(baskets AS DOUBLE) * (SELECT count(DISTINCT transaction_id) FROM held)
+         / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM (SELECT x.sku AS sku_a, y.sku AS sku_b, count(*) AS baskets
+      FROM held x JOIN held y ON x.transaction_id = y.transaction_id AND x.sku < y.sku
+      GROUP BY ALL)
+JOIN holding a ON a.sku = sku_a JOIN holding b ON b.sku = sku_b"""
+
 WAREHOUSE_BUILD = STAR_CTES + """
 SELECT 'product_snapshot' AS table_name, count(*) AS row_count FROM product_history
 UNION ALL SELECT 'dim_product', count(*) FROM dim_product
@@ -584,7 +604,6 @@ BY_JOB = {
     "store_id_union": STORE_ID_UNION,
     "dim_store": DIM_STORE,
     "dim_product": DIM_PRODUCT,
-    
     "product_history_replay": PRODUCT_HISTORY_REPLAY,
     "tagged_union": TAGGED_UNION,
     "reconcile_batch_wins": RECONCILE_BATCH_WINS,
@@ -621,4 +640,6 @@ BY_JOB = {
     "raw_full_refresh_load": RAW_FULL_REFRESH_LOAD,
     "warehouse_build": WAREHOUSE_BUILD,
     "fct_sales_incremental_replay": FCT_SALES_INCREMENTAL_REPLAY,
+    "fct_sales_daily_loads": FCT_SALES_DAILY_LOADS,
+    "basket_pairs": BASKET_PAIRS,
 }

@@ -101,6 +101,18 @@ def read_sales_fact(spark: SparkSession, fact_root: str) -> DataFrame:
     return keep_first(loads, ["sales_key"], order).drop(LOAD_DAY)
 
 
+def sales_fact_versions(spark: SparkSession, fact_root: str) -> DataFrame:
+    """Every version of every fact row: the load that wrote it (``loaded_on``) and the one that
+    replaced it (``replaced_on``, NULL while it stands). The fact after day D holds the rows
+    loaded up to D and not replaced by then."""
+    loads = spark.read.parquet(fact_root)
+    versions = keep_first(loads, ["sales_key", LOAD_DAY], [F.col("sold_at").desc_nulls_last()])
+    next_load = F.lead(LOAD_DAY).over(Window.partitionBy("sales_key").orderBy(LOAD_DAY))
+    return versions.select(
+        "sales_key", F.col(LOAD_DAY).alias("loaded_on"), next_load.alias("replaced_on"),
+        *[c for c in loads.columns if c not in ("sales_key", LOAD_DAY)])
+
+
 def high_water_mark(spark: SparkSession, fact_root: str):
     """Latest sale time in the fact, or None before the first load.
 

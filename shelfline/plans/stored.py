@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.pos_events import EVENT_COLUMNS
 from shelfline.plans import build
-from shelfline.plans.replay import load_sales_days, replay_product_history
+from shelfline.plans.replay import (
+    load_sales_days,
+    replay_product_history,
+    sales_fact_versions,
+)
 from shelfline.session import configure, new_run_dir
 from shelfline.sources.landing import read_landing_all, write_landing
 from shelfline.sources.tables import RawTables, read_table, table_path
@@ -74,6 +78,15 @@ def fct_sales_incremental_replay(spark: SparkSession, data_dir: str) -> DataFram
                            new_run_dir(spark, "sales_loads"))
 
 
+def fct_sales_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the batch sales fact's rows, as the daily loads wrote and replaced them."""
+    configure(spark)
+    root = new_run_dir(spark, "sales_loads")
+    load_sales_days(spark, read_table(spark, data_dir, "raw_sales"),
+                    read_table(spark, data_dir, "raw_product_master"), root)
+    return sales_fact_versions(spark, f"{root}/fct_sales")
+
+
 def landing_partition_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales written as headed CSV per day folder, then read back from all folders."""
     configure(spark)

@@ -22,7 +22,8 @@ JOBS["surrogate_key"] = batch.surrogate_keys
 JOBS = {k: v for k, v in JOBS.items() if v is not None}
 
 SLOW = {"pos_stream_ingest", "pos_dead_letters", "live_revenue_by_store", "product_history_replay",
-        "landing_partition_write", "warehouse_build"}
+        "landing_partition_write", "warehouse_build", "fct_sales_incremental_replay",
+        "fct_sales_daily_loads"}
 
 
 def reference_rows(data_dir: str, sql: str):
