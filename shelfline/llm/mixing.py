@@ -112,7 +112,10 @@ def slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
         }
     ).where("_slots > 0")
     runs = counted.withColumn("_run", F.explode(F.expr(f"sequence(0, (_slots - 1) div {RUN})")))
-    each = runs.repartition("_rank", "_run").withColumn(
+    # A run is one small row until it is written out, so its size must not decide on the number
+    # of tasks: a given number is kept, where Spark would otherwise put all runs into one.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = runs.repartition(tasks, "_rank", "_run").withColumn(
         "_slot", F.explode(F.expr(f"sequence(_run * {RUN}, least(_slots, (_run + 1) * {RUN}) - 1)"))
     )
     each = with_step(each, _at=permuted("_first + _slot", "_all", str(seed)))
@@ -154,8 +157,10 @@ def mix(
         .withColumn("_from", F.greatest(F.col("_block") * block_words - F.col("_start"), F.lit(0)))
         .withColumn("_to", F.least((F.col("_block") + 1) * block_words - F.col("_start"), F.col("size")))
     )
+    # For the same reason slots look small enough to broadcast, but they grow with the corpus.
+    filled = slots(targets, block_words, shard_slots, seed).hint("merge")
     taken = (
-        parts.join(slots(targets, block_words, shard_slots, seed), ["_s", "_block"])
+        parts.join(filled, ["_s", "_block"])
         .groupBy(*name)
         .agg(
             F.sum(F.col("_to") - F.col("_from")).alias("taken"),
