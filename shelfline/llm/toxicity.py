@@ -75,27 +75,32 @@ class Lexicon:
         """A function from text to density of weight."""
         import ahocorasick
 
-        automaton = ahocorasick.Automaton()
+        # A word and the beginning of the same letters share an entry, with a weight for each.
+        entries: dict[str, tuple[float | None, float | None]] = {}
         for term, weight in self.weights.items():
-            automaton.add_word(term.rstrip("*"), (len(term.rstrip("*")), term.endswith("*"), weight))
-        for phrase in map(folded, self.exceptions):
-            automaton.add_word(phrase, (len(phrase), False, None))
+            letters = term.rstrip("*")
+            word, stem = entries.get(letters, (None, None))
+            entries[letters] = (word, weight) if term.endswith("*") else (weight, stem)
+        phrases = set(map(folded, self.exceptions))
+        automaton = ahocorasick.Automaton()
+        for letters in entries.keys() | phrases:
+            automaton.add_word(letters, (len(letters), *entries.get(letters, (None, None)), letters in phrases))
         automaton.make_automaton()
 
         def density(text: str) -> float:
             text_ = folded(text)
             hits: dict[int, float] = {}
             exempt: list[tuple[int, int]] = []
-            for end, (size, stem, weight) in automaton.iter(text_) if len(automaton) else ():
+            for end, (size, word, stem, harmless) in automaton.iter(text_) if len(automaton) else ():
                 start = end - size + 1
                 if start and text_[start - 1].isalpha():
                     continue
-                if not stem and end + 1 < len(text_) and text_[end + 1].isalpha():
-                    continue
-                if weight is None:
+                whole = end + 1 == len(text_) or not text_[end + 1].isalpha()
+                if whole and harmless:
                     exempt.append((start, end))
-                else:  # a word counts once, by its heaviest term
-                    hits[start] = max(weight, hits.get(start, 0.0))
+                for weight in (stem, word if whole else None):
+                    if weight is not None:  # a word counts once, by its heaviest term
+                        hits[start] = max(weight, hits.get(start, 0.0))
             total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in exempt))
             return total / (len(text.split()) + EXTRA_WORDS)
 

@@ -41,6 +41,12 @@ def test_exceptions_and_word_edges():
     assert folded("Ｉ$5 @ 1d10t") == "is5".replace("5", "s") + "   idiot"
 
 
+def test_a_word_and_the_beginning_of_the_same_letters_both_count():
+    for weights in ({"grot*": 1.0, "grot": 2.0}, {"grot": 2.0, "grot*": 1.0}):
+        density = Lexicon(weights).matcher()
+        assert density("grot x") == 2 * density("grotto x") > 0
+
+
 def test_nothing_to_learn(spark):
     for rows in ([], [("a", 0)], [("a", 1)]):
         lexicon = toxicity.learned(spark.createDataFrame(rows, "text string, toxic int"))
