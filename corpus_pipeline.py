@@ -23,8 +23,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = ngram_join.similar_groups(docs)
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Documents count as such when they share four fifths of their five-word sequences."""
+    groups = ngram_join.similar_groups(docs, words=5, percent=80)
     leads = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     return (
         docs.join(leads, docs["doc_id"].eqNullSafe(leads["doc_id"]), "left_semi")
