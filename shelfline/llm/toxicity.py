@@ -13,12 +13,12 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Look-alike letters of other scripts, then digits and signs that stand for letters.
@@ -38,9 +38,11 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "pond scum",
 #: Shortest word and word beginning to learn; beginnings end in an asterisk.
 SHORTEST = 3
 STEMS = (4, 5, 6, 7, 8)
-#: Least evidence (log-likelihood ratio) for a term, and the most terms that are kept, best first.
+#: Least evidence (log-likelihood ratio) for a term, and the least share of a language's toxic
+#: texts that hold it. Neither makes terms compete for places, so those of small languages stay
+#: however much text there is of others.
 EVIDENCE = 20.0
-MAX_TERMS = 5000
+LEAST_SHARE = 0.0001
 #: Words that every text is taken to have besides its own, so that one term in a short text
 #: does not count as a flood.
 EXTRA_WORDS = 30
@@ -110,69 +112,83 @@ class Lexicon:
         return self.chances[bisect_right(self.chances, (density, 2.0)) - 1][1]
 
 
-def _evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
+def _evidence(all_toxic: int, all_clean: int) -> Column:
     """How much better a term's own rate explains its texts than the overall one."""
-    n, rate = toxic + clean, all_toxic / (all_toxic + all_clean)
-    own = toxic / n
-    if own <= rate:
-        return 0.0
-    part = lambda k, p, q: k * math.log(p / q) if k else 0.0
-    return 2 * (part(toxic, own, rate) + part(clean, 1 - own, 1 - rate))
+    rate = all_toxic / (all_toxic + all_clean)
+    toxic, clean = F.col("toxic"), F.col("clean")
+    part = lambda k, p: F.when(k > 0, k * F.log(k / (toxic + clean) / F.lit(p))).otherwise(0.0)
+    return 2 * (part(toxic, rate) + part(clean, 1 - rate))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: tuple[Counter, Counter] = Counter(), Counter()
+    counts: defaultdict[str, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
-    def table() -> pa.RecordBatch:
-        terms = list(counts[0].keys() | counts[1].keys())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(terms, pa.string()), *[pa.array([c[t] for t in terms], pa.int64()) for c in counts]],
-            ["term", "clean", "toxic"],
-        )
+    def tables() -> Iterator[pa.RecordBatch]:
+        for lang, both in counts.items():
+            terms = list(both[0].keys() | both[1].keys())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([lang] * len(terms), pa.string()),
+                    pa.array(terms, pa.string()),
+                    *[pa.array([c[t] for t in terms], pa.int64()) for c in both],
+                ],
+                ["lang", "term", "clean", "toxic"],
+            )
 
     for batch in batches:
-        for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True):
-            counts[toxic.as_py()].update(_terms(text.as_py() or ""))
-        if len(counts[0]) + len(counts[1]) > 500_000:
-            yield table()
-            counts = Counter(), Counter()
-    yield table()
+        for text, toxic, lang in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "lang")), strict=True):
+            counts[lang][toxic].update(_terms(text or ""))
+        if sum(len(c) for both in counts.values() for c in both) > 500_000:
+            yield from tables()
+            counts.clear()
+    yield from tables()
 
 
 def learned(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn a lexicon from all rows of ``text, toxic`` (0 or 1; others are left out).
 
+    With a column ``lang``, a term needs its least share of toxic texts in one language only.
     Without toxic or without clean texts there is nothing to learn: every score is 0.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
+    lang = F.coalesce("lang", F.lit("")) if "lang" in labelled.columns else F.lit("")
+    rows = labelled.where(F.col("toxic").isin(0, 1)).select(
+        "text", F.col("toxic").cast("int").alias("toxic"), lang.alias("lang")
+    )
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Lexicon({}, exceptions)
-    # A term in toxic texts only needs this many of them to reach the evidence asked for.
     rate = sizes[1] / (sizes[0] + sizes[1])
-    least = math.ceil(EVIDENCE / (2 * -math.log(rate)))
+    of_language = rows.groupBy("lang").agg(F.sum("toxic").alias("all_toxic"))
+    # One shuffle serves the counts by language and in all.
     counted = (
-        rows.mapInArrow(_count, "term string, clean long, toxic long")
-        .groupBy("term")
+        rows.mapInArrow(_count, "lang string, term string, clean long, toxic long")
+        .repartition("term")
+        .groupBy("term", "lang")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= least) & (F.col("toxic") / (F.col("toxic") + F.col("clean")) > 2 * rate / (1 + rate)))
-        .orderBy((F.col("toxic") / (F.col("clean") + 1)).desc(), "term")
-        .limit(20 * MAX_TERMS)
+        .join(F.broadcast(of_language), "lang")
+        .groupBy("term")
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.max(F.try_divide("toxic", "all_toxic")).alias("share"),
+        )
+        .where(F.col("toxic") / (F.col("toxic") + F.col("clean")) > 2 * rate / (1 + rate))
+        .where((_evidence(sizes[1], sizes[0]) >= EVIDENCE) & (F.col("share") >= LEAST_SHARE))
         .collect()
     )
-    scored = sorted(((_evidence(r.toxic, r.clean, sizes[1], sizes[0]), r.term, r.toxic, r.clean) for r in counted), reverse=True)
     # A beginning that one longer term accounts for says no more than that term.
     longer: Counter = Counter()
-    for _, term, toxic, _ in scored:
+    for row in counted:
         for n in STEMS:
-            if n < len(term.rstrip("*")):
-                longer[f"{term[:n]}*"] = max(longer[f"{term[:n]}*"], toxic)
-    weights: dict[str, float] = {}
-    for evidence, term, toxic, clean in scored[:MAX_TERMS]:
-        if evidence >= EVIDENCE and longer[term] < 0.9 * toxic:
-            weights[term] = math.log((toxic + 0.5) / (sizes[1] + 1)) - math.log((clean + 0.5) / (sizes[0] + 1))
+            if n < len(row.term.rstrip("*")):
+                longer[f"{row.term[:n]}*"] = max(longer[f"{row.term[:n]}*"], row.toxic)
+    weights = {
+        r.term: math.log((r.toxic + 0.5) / (sizes[1] + 1)) - math.log((r.clean + 0.5) / (sizes[0] + 1))
+        for r in counted
+        if longer[r.term] < 0.9 * r.toxic
+    }
     raw = Lexicon(weights, exceptions)
-    return Lexicon(weights, exceptions, _chances(rows, raw))
+    return Lexicon(weights, exceptions, _chances(rows.drop("lang"), raw))
 
 
 def _chances(rows: DataFrame, lexicon: Lexicon) -> tuple[tuple[float, float], ...]:

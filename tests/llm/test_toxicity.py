@@ -34,6 +34,16 @@ def test_held_out_texts_and_disguises(spark):
     assert all(0 <= s <= 1 for s in score.values())
 
 
+def test_terms_of_a_small_language_stay_beside_many_of_a_large_one(spark):
+    rng = random.Random(6)
+    many = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(7000)]
+    rows = [(" ".join(rng.sample(many, 700)), 1, "large") for _ in range(200)]
+    rows += [(t, 0, "large") for t, _ in texts(1500, 0, 7)]
+    rows += [(f"blorgard {t}", 1, "small") for t, _ in texts(12, 0, 8)] + [("blorgard", 0, "small")]
+    lexicon = toxicity.learned(spark.createDataFrame(rows, "text string, toxic int, lang string"))
+    assert "blorgard" in lexicon.weights and len(set(many) & set(lexicon.weights)) > 6000
+
+
 def test_exceptions_and_word_edges():
     density = Lexicon({"trash": 2.0, "grot*": 1.0}, ("trash can",)).matcher()
     assert density("a trash can") == 0 and density("Trash! can") > 0
