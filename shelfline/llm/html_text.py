@@ -3,9 +3,11 @@
 A page becomes a list of text blocks, one per paragraph, heading or table cell, without
 scripts, markup and parts that name themselves as something else (menus, adverts, comments).
 Sums of text length over a sliding window of blocks rise steeply where the article begins (the
-surge) and fall where it ends (the dive). Text that is mostly links counts little. The article
-is what lies between, together with the rest of the element that holds it, so that its heading
-and short last paragraphs stay.
+surge) and fall where it ends (the dive). Text that is mostly links counts little here. The
+article is what lies between, together with the rest of the element that holds it, so that its
+heading, linked references and short last paragraphs stay. Where the page marks an article, that
+is the element; in a main or content element, it is the one around all running text there, so
+that tables and lists between the parts of an article do not end it.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ _OTHER_NAME = re.compile(
 )
 _OTHER_ROLE = re.compile(r"role\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)\b", re.I)
 _NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)(?:$|[\s_-])", re.I)
+_MAIN_ROLE = re.compile(r"role\s*=\s*[\"']?main\b", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 #: Elements that a new block ends if they are still open.
 _LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
@@ -53,9 +57,19 @@ def _is_other(tag: str, attributes: str) -> bool:
     return bool(_OTHER_NAME.search(names) or _OTHER_ROLE.search(attributes) or _HIDDEN.search(attributes))
 
 
-def blocks(page: str) -> list[tuple[str, int, tuple[int, ...]]]:
-    """The text blocks of a page: text, characters in links, and the elements around it."""
+def _is_content(tag: str, attributes: str) -> bool:
+    if tag == "main" or not attributes or tag in ("html", "body"):
+        return tag == "main"
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
+    return bool(_CONTENT_NAME.search(names) or _MAIN_ROLE.search(attributes))
+
+
+def blocks(page: str) -> tuple[list[tuple[str, int, tuple[int, ...]]], set[int], set[int]]:
+    """The text blocks of a page: text, characters in links, and the elements around it; then
+    which elements are articles, and which are main or content elements."""
     found: list[tuple[str, int, tuple[int, ...]]] = []
+    articles: set[int] = set()
+    contents: set[int] = set()
     stack: list[tuple[str, int, bool]] = []  # tag, number, belongs to something else
     text: list[str] = []
     links = number = at = 0
@@ -98,15 +112,19 @@ def blocks(page: str) -> list[tuple[str, int, tuple[int, ...]]]:
                 if stack and stack[-1][0] in _LOOSE and (stack[-1][0] == "p" or stack[-1][0] == tag):
                     stack.pop()
             number += 1
+            if tag == "article":
+                articles.add(number)
+            elif tag not in _INLINE and _is_content(tag, attributes):
+                contents.add(number)
             other = bool(stack) and stack[-1][2]
             stack.append((tag, number, other or _is_other(tag, attributes)))
     close()
-    return found
+    return found, articles, contents
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by spaces; empty where there is none."""
-    found = blocks(page or "")
+    found, articles, contents = blocks(page or "")
     if not found:
         return ""
     weights = [max(0, len(t) - 2 * links) for t, links, _ in found]
@@ -125,14 +143,24 @@ def main_text(page: str | None) -> str:
         dive += 1
     while dive > peak and weights[dive] < dense / 2:
         dive -= 1
-    # The smallest element around the article's blocks; a lone paragraph's own parent.
-    paths = [set(path) for _, _, path in found[surge : dive + 1]]
-    shared = set.intersection(*paths)
-    path = [n for n in found[peak][2] if n in shared]
-    if surge == dive and len(path) > 1:
-        path.pop()
-    holder = path[-1] if path else None
-    return " ".join(t for t, links, p in found if (holder is None or holder in p) and 2 * links <= len(t))
+    holder = next((n for n in reversed(found[peak][2]) if n in articles), None)
+    if holder is None:
+        chosen = set(range(surge, dive + 1))
+        content = next((n for n in found[peak][2] if n in contents), None)
+        if content is not None:
+            # Further running text of the same content, whatever lies between.
+            chosen |= {
+                i
+                for i, (_, _, path) in enumerate(found)
+                if content in path and sums[i] >= dense and weights[i] >= dense / 2
+            }
+        # The smallest element around the article's blocks; a lone paragraph's own parent.
+        shared = set.intersection(*[set(found[i][2]) for i in chosen])
+        path = [n for n in found[peak][2] if n in shared]
+        if len(chosen) == 1 and len(path) > 1:
+            path.pop()
+        holder = path[-1] if path else None
+    return " ".join(t for t, _, path in found if holder is None or holder in path)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,17 @@ def test_article_only(page):
     assert main_text(page) == " ".join(ARTICLE)
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div id='content'"])
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_all_parts_of_an_article(around, part):
+    cells, references = ["One", "Two", "Three", "Four"], ["A linked reference", "Another linked reference"]
+    parts = [f"<{part}><p>{ARTICLE[1]}</p><p>{ARTICLE[2]}</p></{part}>"] * 2
+    table = "<table><tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr></table>"
+    links = "<ul>" + "".join(f"<li><a href=/r>{r}</a></li>" for r in references) + "</ul>"
+    page = f"<body><nav>{MENU}</nav><{around}><h1>{ARTICLE[0]}</h1>{table.join(parts)}{links}</{around.split()[0]}><footer>f</footer>"
+    assert main_text(page) == " ".join([ARTICLE[0], *ARTICLE[1:3], *cells, *ARTICLE[1:3], *references])
+
+
 def test_odd_pages(spark):
     long = "word " * 60000
     pages = [None, "", "   ", "no markup at all", "<p>open", "<<<>>>", "<div" * 500, f"<p>{long}</p>", "<div>" * 3000 + "deep"]
