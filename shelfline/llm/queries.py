@@ -1,8 +1,8 @@
 """The corpus operators applied to whole tables, one function of (spark, data_dir) each.
 
 A data folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label),
-each as ``<name>.parquet``.
+quality, toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding, label) and
+``benchmark`` (item_id, text), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import (
+    byte_pairs,
+    fill_in_middle,
     fuzzy_passages,
     html_text,
+    importance,
     mixing,
     ngram_join,
     packing,
@@ -28,6 +31,8 @@ from shelfline.llm.columns import word_count
 
 #: Name of the tokenizers file that packing uses, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
+#: Name of the file of byte-pair ranks in the same folder.
+RANKS = "byte_bpe_50k.tiktoken"
 #: Scores from here on count as toxic.
 TOXIC = 0.7
 
@@ -111,3 +116,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     counted = quality.text_counts(docs.select("doc_id", "lang", "source", "text")).drop("text").checkpoint()
     return quality.judge(counted).drop("lang", "source")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged for filling in the middle, with digests of the
+    result and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of byte-pair tokens of every document, with digests of its ids and of the bytes they decode to."""
+    pairs = byte_pairs.BytePairs(byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS)))
+    ids = F.col("ids")
+    return byte_pairs.encoded(_table(spark, data_dir, "documents"), pairs).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(pairs.pack(ids), 256).alias("ids_sha256"),
+        F.sha2(pairs.decode(ids), 256).alias("decoded_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that a draw by importance takes for their likeness to the benchmark."""
+    return importance.importance_sample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
