@@ -1,9 +1,9 @@
 """Day-by-day loads that keep state across runs: product history and the
 incremental batch sales fact.
 
-Each step writes a new version of the table below the job's folder before
-the next step reads it, so the old version is never overwritten while being
-read and every step starts from a short, stored lineage.
+Both are tables of a journal. A load only adds what it changes: the history
+gains the versions that a file closes beside its open ones, and the sales fact
+gains one numbered part per load, whose latest sale time is kept with it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from shelfline.operators import facts, staging
 from shelfline.functions.keys import surrogate_key
 from shelfline.operators.dedup import keep_first
 from shelfline.operators.history import apply_snapshot, history_from_files, stage_file
+from shelfline.sources.journal import Journal, Run, Tables
 
 
 def file_days(df: DataFrame, column: str = "file_date") -> list[str]:
@@ -28,49 +29,43 @@ def _midnight(day: str) -> str:
     return f"{day} 00:00:00"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+SNAPSHOT = "product_snapshot"
+_OPEN, _CLOSED = "open-", "closed-"
 
 
-def _folders(spark: SparkSession, root: str) -> list[str]:
-    """Names of the folders below ``root``, ascending; none if it does not exist."""
-    if not _exists(spark, root):
-        return []
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+def apply_catalog(run: Run, raw_file: DataFrame, run_ts: str) -> None:
+    """Apply one product file at ``run_ts`` ('yyyy-MM-dd HH:mm:ss', UTC) to the stored history.
 
+    Only open versions are read and written anew; those that the file closes are added to
+    the closed ones. A file of a run time that the history already covers changes nothing."""
+    stamp = "".join(c for c in run_ts if c.isdigit())
+    opened = next((p for p in run.parts(SNAPSHOT) if p.startswith(_OPEN)), None)
+    if opened is None:
+        run.put(SNAPSHOT, apply_snapshot(None, stage_file(raw_file), run_ts), _OPEN + stamp)
+    elif stamp > opened.removeprefix(_OPEN):
+        new = apply_snapshot(run.read(SNAPSHOT, opened), stage_file(raw_file), run_ts)
+        run.put(SNAPSHOT, new.where("valid_to is not null"), _CLOSED + stamp)
+        if run.parts(SNAPSHOT)[_CLOSED + stamp]["rows"] == "0":
+            run.drop(SNAPSHOT, _CLOSED + stamp)
+        run.put(SNAPSHOT, new.where("valid_to is null"), _OPEN + stamp)
+        run.drop(SNAPSHOT, opened)
 
-class ProductHistory:
-    """Type 2 product history stored as successive versions under ``root``.
 
-    Opening a folder that holds a history continues it from its latest complete version.
-    """
+class ProductHistory:
+    """Type 2 product history stored under ``root``. Opening a folder that holds one continues it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.version, self.applied = 0, ""
-        self.current: DataFrame | None = None
-        for name in _folders(spark, self.root):
-            if name.startswith("v") and _exists(spark, f"{self.root}/{name}/_SUCCESS"):
-                self.version, self.applied = int(name[1:6]), name[7:]
-                self.current = spark.read.parquet(f"{self.root}/{name}")
+        self.journal = Journal(spark, root)
+
+    @property
+    def current(self) -> DataFrame | None:
+        tables = self.journal.latest()
+        return tables.read(SNAPSHOT) if SNAPSHOT in tables else None
 
     def apply(self, raw_file: DataFrame, run_ts: str) -> DataFrame:
-        """Apply one product file at ``run_ts`` ('yyyy-MM-dd HH:mm:ss', UTC).
-
-        A file of a run time that the history already covers changes nothing."""
-        stamp = "".join(c for c in run_ts if c.isdigit())
-        if self.current is not None and stamp <= self.applied:
-            return self.current
-        new = apply_snapshot(self.current, stage_file(raw_file), run_ts)
-        self.version += 1
-        self.applied = stamp
-        path = f"{self.root}/v{self.version:05d}-{stamp}"
-        new.write.mode("overwrite").parquet(path)  # only a run that broke off can have left it
-        self.current = self.spark.read.parquet(path)
+        """Apply one product file as :func:`apply_catalog` does, and return the whole history."""
+        with self.journal.run(run_ts) as run:
+            apply_catalog(run, raw_file, run_ts)
         return self.current
 
 
@@ -91,65 +86,87 @@ def replay_product_history(spark: SparkSession, raw_products: DataFrame, root: s
     return history.current
 
 
-LOAD_DAY = "load_date"
+FACT = "fct_sales"
+LOAD_DAY, LOAD = "load_date", "load_number"
+
+
+def current_sales(tables: Tables) -> DataFrame:
+    """The batch sales fact: per sales key, the row that the latest load wrote."""
+    order = [F.col(LOAD).desc(), F.col("sold_at").desc_nulls_last()]
+    return keep_first(tables.read(FACT), ["sales_key"], order).drop(LOAD_DAY, LOAD)
 
 
 def read_sales_fact(spark: SparkSession, fact_root: str) -> DataFrame:
-    """The batch sales fact: per sales key, the row of the latest load that wrote it."""
-    loads = spark.read.parquet(fact_root)
-    order = [F.col(LOAD_DAY).desc(), F.col("sold_at").desc_nulls_last()]
-    return keep_first(loads, ["sales_key"], order).drop(LOAD_DAY)
+    """The batch sales fact stored below ``fact_root``."""
+    return current_sales(Journal(spark, fact_root).latest())
 
 
 def sales_fact_versions(spark: SparkSession, fact_root: str) -> DataFrame:
-    """Every version of every fact row: the load that wrote it (``loaded_on``) and the one that
-    replaced it (``replaced_on``, NULL while it stands). The fact after day D holds the rows
-    loaded up to D and not replaced by then."""
-    loads = spark.read.parquet(fact_root)
-    versions = keep_first(loads, ["sales_key", LOAD_DAY], [F.col("sold_at").desc_nulls_last()])
-    next_load = F.lead(LOAD_DAY).over(Window.partitionBy("sales_key").orderBy(LOAD_DAY))
+    """Every version of every fact row: the day of the load that wrote it (``loaded_on``) and of
+    the one that replaced it (``replaced_on``, NULL while it stands). The fact after day D holds
+    the rows loaded up to D and not replaced by then. Compacting forgets replaced versions."""
+    loads = Journal(spark, fact_root).latest().read(FACT)
+    versions = keep_first(loads, ["sales_key", LOAD_DAY],
+                          [F.col(LOAD).desc(), F.col("sold_at").desc_nulls_last()])
+    next_load = F.lead(LOAD_DAY).over(Window.partitionBy("sales_key").orderBy(LOAD))
     return versions.select(
         "sales_key", F.col(LOAD_DAY).alias("loaded_on"), next_load.alias("replaced_on"),
-        *[c for c in loads.columns if c not in ("sales_key", LOAD_DAY)])
+        *[c for c in loads.columns if c not in ("sales_key", LOAD_DAY, LOAD)])
 
 
-def high_water_mark(spark: SparkSession, fact_root: str):
-    """Latest sale time in the fact, or None before the first load.
+def high_water_mark(tables: Tables) -> int | None:
+    """Latest sale time in the fact in microseconds since 1970, or None while it holds none.
 
-    Reads that one column of all loads: a day that was loaded again may hold the latest
-    sale although later days were loaded before.
-    """
-    if not any(name.startswith(f"{LOAD_DAY}=") for name in _folders(spark, fact_root)):
-        return None
-    return spark.read.parquet(fact_root).agg(F.max("sold_at")).first()[0]
+    Every load has noted its own, so no data is read."""
+    return max((int(p["high"]) for p in tables.parts(FACT).values() if p["high"]), default=None)
 
 
-def load_sales_day(spark: SparkSession, fact_root: str, day: str, day_rows: DataFrame,
-                   history: DataFrame | None) -> DataFrame:
-    """One daily load of the batch sales fact, writing only that day's partition.
+def _put_load(run: Run, rows: DataFrame, number: int) -> None:
+    run.put(FACT, rows, f"{number:09d}", high=F.max(F.unix_micros("sold_at")))
+
+
+def load_sales(run: Run, day: str, day_rows: DataFrame, history: DataFrame | None) -> None:
+    """One daily load of the batch sales fact, adding one numbered part.
 
     The day's landed rows are staged alone and their keys looked up against the
     product history as it stands at load time. Only sales strictly newer than the
     fact's high-water mark are kept (all of them on the first load, or while the
-    fact holds no sale time). They are added to the ``load_date=day`` partition: Spark
-    moves the new files in when the job commits, so the old fact stays readable until
-    then. Loading a day again adds what arrived since and keeps its earlier sales.
-    A key loaded again later supersedes its earlier copy when the fact is read
-    (:func:`read_sales_fact`), which is the upsert on the sales key.
-
-    Returns the fact as it reads after the load.
+    fact holds no sale time). A key loaded again supersedes its earlier copy when the
+    fact is read (:func:`current_sales`), which is the upsert on the sales key. Days may be
+    loaded in any order and more than once; a load without new sales changes nothing.
     """
-    mark = high_water_mark(spark, fact_root)
+    mark = high_water_mark(run)
     stg = staging.stage_sales(day_rows)
-    versions = history if history is not None else _no_history(spark)
+    versions = history if history is not None else _no_history(run.spark)
     keyed = facts.fct_sales(staging.enrich_sales(stg), dims.dim_product(versions),
-                            dims.dim_store(stg), dims.dim_date(dims.date_spine(spark)))
+                            dims.dim_store(stg), dims.dim_date(dims.date_spine(run.spark)))
     if mark is not None:
-        keyed = keyed.where(F.col("sold_at") > F.lit(mark))
-    (keyed.withColumn(LOAD_DAY, F.lit(day).cast("date"))
-     .write.mode("append")
-     .partitionBy(LOAD_DAY).parquet(fact_root))
-    return read_sales_fact(spark, fact_root)
+        keyed = keyed.where(F.col("sold_at") > F.timestamp_micros(F.lit(mark)))
+    earlier = run.parts(FACT)
+    number = max(map(int, earlier), default=0) + 1
+    _put_load(run, keyed.withColumn(LOAD_DAY, F.lit(day).cast("date")).withColumn(LOAD, F.lit(number)), number)
+    if number > 1 and run.parts(FACT)[f"{number:09d}"]["rows"] == "0":
+        run.drop(FACT, f"{number:09d}")
+
+
+def compact_sales(run: Run) -> None:
+    """Fold all loads of the fact into one part that holds only the rows that stand.
+
+    The fact reads the same afterwards, and faster: each later read has fewer rows to compare."""
+    loads = list(run.parts(FACT))
+    if len(loads) > 1:
+        order = [F.col(LOAD).desc(), F.col("sold_at").desc_nulls_last()]
+        _put_load(run, keep_first(run.read(FACT), ["sales_key"], order), max(map(int, loads)) + 1)
+        run.drop(FACT, *loads)
+
+
+def load_sales_day(spark: SparkSession, fact_root: str, day: str, day_rows: DataFrame,
+                   history: DataFrame | None) -> DataFrame:
+    """Load one day into the fact stored below ``fact_root`` (:func:`load_sales`) and return the fact."""
+    journal = Journal(spark, fact_root)
+    with journal.run(day) as run:
+        load_sales(run, day, day_rows, history)
+    return current_sales(journal.latest())
 
 
 def load_sales_days(spark: SparkSession, raw_sales: DataFrame, raw_products: DataFrame,

@@ -118,4 +118,4 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     events = spark.read.parquet(paths.events)
     stored = build.build_marts(spark, raw, events, history, run_dir)
     build.run_quality(spark, stored, run_dir)
-    return build.table_counts(stored)
+    return build.table_counts(spark, run_dir)

@@ -75,3 +75,8 @@ def test_history_continues_across_runs(spark, scratch):
     assert again.apply(file(2), "2024-03-08 00:00:00").count() == 2
     rows = ProductHistory(spark, f"{scratch}/h").current.orderBy("valid_from").collect()
     assert [(r.pack_size, r.valid_to is None) for r in rows] == [(1, False), (2, True)]
+    # Closed versions stay in the files that first held them.
+    history = ProductHistory(spark, f"{scratch}/h")
+    closed = {p: f["folder"] for p, f in history.journal.latest().parts("product_snapshot").items() if "closed" in p}
+    assert history.apply(file(3), "2024-03-15 00:00:00").count() == 3
+    assert closed.items() <= {p: f["folder"] for p, f in history.journal.latest().parts("product_snapshot").items()}.items()

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from shelfline.plans.replay import backfill_sales_fact, load_sales_days
+from shelfline.plans.replay import (
+    backfill_sales_fact,
+    compact_sales,
+    load_sales_day,
+    load_sales_days,
+    read_sales_fact,
+)
 from shelfline.session import configure
+from shelfline.sources.journal import Journal
 from tests.compare import assert_rows_equal
 from tests.conftest import data_dirs
 
@@ -25,7 +32,7 @@ def test_daily_loads_by_hand(spark, scratch):
     import datetime as dt
     import decimal
 
-    from shelfline.plans.replay import ProductHistory, load_sales_day
+    from shelfline.plans.replay import ProductHistory
 
     configure(spark)
     D = decimal.Decimal
@@ -70,10 +77,35 @@ def test_daily_loads_by_hand(spark, scratch):
         ("TX9", "S001", "SKU0001", 1, D("10"), D("0"), dt.datetime(2024, 3, 2, 12, 0))], sales_schema)
     more = load_sales_day(spark, fact_root, "2024-03-02", day2.union(late), history.current)
     assert more.count() == len(v2_rows) + 1
-    # Only the loaded day's partition is written.
-    assert sorted(r.load_date.isoformat() for r in
-                  spark.read.parquet(fact_root).select("load_date").distinct().collect()) \
-        == ["2024-03-01", "2024-03-02"]
+    # Each load with new sales adds one part; the rerun added none.
+    parts = Journal(spark, fact_root).latest().parts("fct_sales")
+    assert [p["rows"] for p in parts.values()] == ["3", "2", "1"]
+
+
+def test_loads_in_any_order_leave_the_newest_version(spark, scratch):
+    import datetime as dt
+    import decimal
+
+    configure(spark)
+    schema = ("transaction_id string, store_id string, sku string, qty bigint, "
+              "unit_price decimal(24,9), discount decimal(24,9), sold_at timestamp")
+    # Made-up sales; the first day lands again with a newer version of a sale of the second.
+    sale = lambda tx, qty, day, hour: (tx, "S1", "SKU1", qty, decimal.Decimal(1), decimal.Decimal(0),
+                                       dt.datetime(2024, 3, day, hour))
+    load = lambda day, *rows: load_sales_day(spark, scratch, day, spark.createDataFrame(rows, schema), None)
+    load("2024-03-01", sale("A", 1, 1, 9), sale("B", 1, 1, 9))
+    load("2024-03-02", sale("A", 2, 2, 9))
+    fact = load("2024-03-01", sale("A", 3, 2, 10), sale("B", 1, 1, 9))
+    assert sorted(r.quantity for r in fact.collect()) == [1, 3]
+    before = fact.collect()
+
+    journal = Journal(spark, scratch)
+    with journal.run("compact") as run:
+        compact_sales(run)
+    assert len(journal.latest().parts("fct_sales")) == 1
+    assert_rows_equal(read_sales_fact(spark, scratch).collect(), before, label="compacted")
+    again = load("2024-03-03", sale("B", 5, 2, 10), sale("B", 6, 2, 11))  # one sale is not newer
+    assert sorted(r.quantity for r in again.collect()) == [3, 6]
 
 
 @pytest.mark.parametrize("data_dir", data_dirs("sf0.001", "odd"))
