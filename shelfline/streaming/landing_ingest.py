@@ -2,7 +2,7 @@
 
 A file stream over ``<root>/<domain>/*/`` notices newly landed files; the days they belong to
 are then loaded as a whole, each replacing its partition of the raw table. A day that lands
-again therefore replaces its earlier rows, and a run that is stopped part way and restarted
+again therefore replaces its earlier rows, also when it lands without any, and a run that is stopped part way and restarted
 neither loses nor repeats a row: the checkpoint names the files that are still to be taken, and
 loading a day twice gives the same partition. Run it with an available-now trigger from a
 scheduler, or continuously.
@@ -41,7 +41,7 @@ def start_arrival_ingest(spark: SparkSession, landing_root: str, domain: str, ta
         days = sorted(row.day for row in files.distinct().collect())  # one value per landed day
         if days:
             load_raw_days(read_landing_days(files.sparkSession, landing_root, domain, days, schema),
-                          target)
+                          target, days)
 
     w = landed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else \

@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 
 from shelfline.session import configure
-from shelfline.sources.landing import read_landing, read_landing_all, write_landing
+from shelfline.sources.landing import read_landing, read_landing_all, write_landing, write_landing_day
 from shelfline.sources.raw_load import load_landed_day
 from shelfline.schemas import RAW_SALES
 from tests.compare import assert_rows_equal
@@ -59,6 +59,14 @@ def test_partition_load_replaces_only_its_day(spark, scratch):
     got = spark.read.parquet(target)
     assert got.where("file_date = '2024-06-01'").count() == 1
     assert got.where("file_date <> '2024-06-01'").count() == 4
+    # A file without rows leaves the day empty, and the day can fill again.
+    write_landing_day(changed.limit(0).drop("file_date"), land, "sales", "2024-06-01")
+    load_landed_day(spark, land, "sales", "2024-06-01", target, partitioned=True)
+    assert spark.read.parquet(target).where("file_date = '2024-06-01'").count() == 0
+    assert spark.read.parquet(target).count() == 4
+    write_landing(changed, land, "sales")
+    load_landed_day(spark, land, "sales", "2024-06-01", target, partitioned=True)
+    assert spark.read.parquet(target).count() == 5
 
 
 def test_full_refresh_keeps_only_last_load(spark, scratch):
@@ -74,7 +82,6 @@ def test_full_refresh_keeps_only_last_load(spark, scratch):
 
 
 def test_arrival_ingest_loads_each_file_once_across_a_stop(spark, scratch):
-    from shelfline.sources.landing import write_landing_day
     from shelfline.streaming.landing_ingest import start_arrival_ingest
     from shelfline.streaming.pos_ingest import await_all
 
@@ -103,3 +110,8 @@ def test_arrival_ingest_loads_each_file_once_across_a_stop(spark, scratch):
     got = spark.read.parquet(target)
     assert [r.transaction_id for r in got.where("file_date = '2024-06-02'").collect()] == ["t3"]
     assert got.where("file_date <> '2024-06-02'").count() == 4
+    # One that lands again without rows becomes empty.
+    write_landing_day(df.limit(0).drop("file_date"), land, "sales", "2024-06-02")
+    await_all([start_arrival_ingest(spark, land, "sales", target, cp)])
+    assert spark.read.parquet(target).where("file_date = '2024-06-02'").count() == 0
+    assert spark.read.parquet(target).count() == 4
