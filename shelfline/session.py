@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 VARIANT_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -24,6 +25,10 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # A repeated JSON key takes its last value, as most JSON readers do.
     spark.conf.set(VARIANT_DUPLICATE_KEYS, "true")
+    if STATE_PROVIDER not in dict(spark.sparkContext.getConf().getAll()):
+        # Stream state lies on the executors' disks; a checkpoint stores only what changed.
+        spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return spark
 
 
