@@ -60,8 +60,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document; a third of the labels is held out from learning."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    lexicon = toxicity.learned(docs.join(labels, "doc_id").where(~held_out).select("text", "toxic", "lang"))
-    return toxicity.scored(docs.select("doc_id", "text"), lexicon).select(
+    return toxicity.learned_and_scored(docs, labels.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )
 

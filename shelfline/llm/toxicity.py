@@ -15,7 +15,7 @@ import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,8 @@ LOOKALIKES = {
 _FOLD = str.maketrans(LOOKALIKES)
 #: Signs that only stand for a letter between letters.
 _SIGNS = re.compile(r"(?<![^\W_])[@$]+(?![^\W_])")
+#: Numbers, in which digits stand for themselves; next to a letter they may replace one.
+_NUMBERS = re.compile(r"(?<![^\W_])(?<![@$])\d+(?![^\W_]|[@$])")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Harmless phrases around words that are otherwise insults.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "pond scum", "soap scum")
@@ -57,6 +59,7 @@ def folded(text: str) -> str:
         text = text.replace("​", "").replace("­", "")
     if "@" in text or "$" in text:
         text = _SIGNS.sub(" ", text)
+    text = _NUMBERS.sub(" ", text)
     return text.translate(_FOLD)
 
 
@@ -150,6 +153,34 @@ def learned(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Le
     With a column ``lang``, a term needs its least share of toxic texts in one language only.
     Without toxic or without clean texts there is nothing to learn: every score is 0.
     """
+    raw = _weighted(labelled, exceptions)
+    return replace(raw, chances=_chances(_with_density(_labels(labelled), raw))) if raw.weights else raw
+
+
+def learned_and_scored(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> DataFrame:
+    """Learn from ``labels`` (``doc_id, toxic``) and score every document: ``doc_id, score``.
+
+    The same scores as :func:`learned` and :func:`scored` give, but each text meets the lexicon
+    once: labels are joined to its density of terms. Only the count of words needs texts and
+    labels together, and shuffles both at any size, as labels grow with the documents. ``docs``
+    has ``doc_id, text`` and maybe ``lang``, which decides what is learned and not how a text
+    is scored. Null and empty texts score as texts without any term; repeated rows are scored
+    alike and each counts for learning; an empty table gives an empty result.
+    """
+    labels = labels.select("doc_id", "toxic")
+    known = docs.select(*[c for c in ("doc_id", "text", "lang") if c in docs.columns]).join(labels.hint("merge"), "doc_id")
+    raw = _weighted(known.drop("doc_id"), exceptions)
+    dense = _with_density(docs.select("doc_id", "text"), raw).checkpoint()
+    chances = _chances(_labels(dense.join(labels, "doc_id"))) if raw.weights else raw.chances
+    return _chance(dense, replace(raw, chances=chances))
+
+
+def _labels(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("toxic").isin(0, 1)).withColumn("toxic", F.col("toxic").cast("int"))
+
+
+def _weighted(labelled: DataFrame, exceptions: tuple[str, ...]) -> Lexicon:
+    """The terms and weights of a lexicon, without chances."""
     lang = F.coalesce("lang", F.lit("")) if "lang" in labelled.columns else F.lit("")
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(
         "text", F.col("toxic").cast("int").alias("toxic"), lang.alias("lang")
@@ -187,15 +218,13 @@ def learned(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Le
         for r in counted
         if longer[r.term] < 0.9 * r.toxic
     }
-    raw = Lexicon(weights, exceptions)
-    return Lexicon(weights, exceptions, _chances(rows.drop("lang"), raw))
+    return Lexicon(weights, exceptions)
 
 
-def _chances(rows: DataFrame, lexicon: Lexicon) -> tuple[tuple[float, float], ...]:
-    """Share of toxic texts by density, never falling as density rises."""
+def _chances(rows: DataFrame) -> tuple[tuple[float, float], ...]:
+    """Share of toxic texts by ``density``, never falling as density rises."""
     bins = (
-        _with_density(rows, lexicon)
-        .withColumn(
+        rows.withColumn(
             "bin", F.when(F.col("density") > 0, F.floor(F.log2("density") * BINS_PER_OCTAVE)).otherwise(F.lit(-1000))
         )
         .groupBy("bin")
@@ -235,12 +264,15 @@ def scored(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Within a density's chance, denser texts still score slightly higher. Null and empty texts
     score as texts without any term.
     """
+    return _chance(_with_density(docs, lexicon), lexicon)
+
+
+def _chance(dense: DataFrame, lexicon: Lexicon) -> DataFrame:
     edges = F.lit([a for a, _ in lexicon.chances])
     chances = F.lit([c for _, c in lexicon.chances])
     at = F.size(F.filter(edges, lambda e: e <= F.col("density")))
     fine = F.col("density") / (F.col("density") + 1)
     return (
-        _with_density(docs, lexicon)
-        .withColumn("score", F.element_at(chances, at) * F.lit(0.99) + fine * F.lit(0.01))
+        dense.withColumn("score", F.element_at(chances, at) * F.lit(0.99) + fine * F.lit(0.01))
         .drop("density")
     )

@@ -62,3 +62,20 @@ def test_nothing_to_learn(spark):
         lexicon = toxicity.learned(spark.createDataFrame(rows, "text string, toxic int"))
         docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
         assert toxicity.scored(docs, lexicon).first().score == 0
+
+
+def test_numbers_are_no_words():
+    assert folded("455 a 2015, 4ss") == "  a  , ass"
+
+
+def test_scoring_beside_labels_equals_learning_first(spark):
+    rows = [(i, t, toxic, "x") for i, (t, toxic) in enumerate([*texts(200, 0, 1), *texts(40, 1, 2), (None, 0), ("", None)])]
+    rows += [(3, rows[3][1], 0, "x"), (900, "unlabelled blorgard", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, density int, lang string")
+    labels = docs.selectExpr("doc_id", "density as toxic", "lang as text").distinct()
+    lexicon = toxicity.learned(docs.selectExpr("text", "density as toxic", "lang"))
+    want = toxicity.scored(docs.select("doc_id", "text"), lexicon).collect()
+    found = toxicity.learned_and_scored(docs, labels)
+    assert found.columns == ["doc_id", "score"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want))
+    assert toxicity.learned_and_scored(docs.limit(0), labels).count() == 0
