@@ -53,3 +53,26 @@ def stock_variance(stg_inventory: DataFrame, stg_shipments: DataFrame,
                 "units_sold", expected.alias("expected_units"), "units_on_hand",
                 (F.col("units_on_hand") - expected).alias("variance"))
     )
+
+
+def stockout_spells(stg_inventory: DataFrame, threshold: int = 20) -> DataFrame:
+    """Every unbroken run of stock counts below ``threshold`` of a store and sku, one row each.
+
+    Days without a count do not break a spell. ``recovered_on`` is the day of the next count at
+    or above the threshold, NULL while the spell lasts. It is the same for all counts of a spell
+    and differs between spells, so it also tells them apart.
+    """
+    pair = ["store_id", "sku"]
+    low = F.col("units_on_hand") < threshold
+    later = Window.partitionBy(*pair).orderBy(F.desc("snapshot_date"))
+    return (
+        stg_inventory.where(F.col("snapshot_date").isNotNull() & F.col("units_on_hand").isNotNull())
+        # From the latest count backwards, the last recovery seen is the next one in time.
+        .withColumn("recovered_on", F.last(F.when(~low, F.col("snapshot_date")), ignorenulls=True).over(later))
+        .where(low)
+        .groupBy(*pair, "recovered_on")
+        .agg(F.min("snapshot_date").alias("started_on"), F.max("snapshot_date").alias("last_low_on"),
+             F.count("*").alias("low_counts"), F.count_if(F.col("units_on_hand") <= 0).alias("empty_counts"),
+             F.min("units_on_hand").alias("lowest_units"))
+        .select(*pair, "started_on", "last_low_on", "recovered_on", "low_counts", "empty_counts", "lowest_units")
+    )

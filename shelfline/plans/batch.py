@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.keys import surrogate_key
 from shelfline.operators import dimensions as dims
-from shelfline.operators import baskets, facts, quality, reports, risk_model, sketches, staging, stock
+from shelfline.operators import baskets, facts, quality, reports, revisions, risk_model, sketches, staging, stock
 from shelfline.operators.pos_events import assign_window, parse_events
 from shelfline.plans.replay import backfill_sales_fact
 from shelfline.plans.star import Star
@@ -264,6 +264,16 @@ def stock_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_variance(s.stg_inventory, s.stg_shipments, s.reconciled)
 
 
+def stockout_spells(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
+    """When, how long and how deeply each store ran low on a product."""
+    return stock.stockout_spells(_star(spark, data_dir).stg_inventory, threshold)
+
+
+def daily_revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's batch revenue changed as late and corrected files landed."""
+    return revisions.daily_revenue_revisions(_star(spark, data_dir).raw.sales)
+
+
 def sales_by_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of every product version, each sale credited to the version valid at its time."""
     s = _star(spark, data_dir)

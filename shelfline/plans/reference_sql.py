@@ -581,8 +581,49 @@ UNION ALL
 SELECT sku, NULL, NULL, NULL, NULL, NULL, NULL, count(*), sum(quantity), CAST(sum(net_amount) AS DOUBLE)
 FROM credited WHERE valid_from IS NULL GROUP BY sku"""
 
+STOCKOUT_SPELLS = STAR_CTES + """,
+counts AS (
+  SELECT *, max(CASE WHEN units_on_hand >= 20 THEN snapshot_date END) OVER before AS last_fine,
+         lead(snapshot_date) OVER in_order AS next_count
+  FROM stg_inventory WHERE snapshot_date IS NOT NULL AND units_on_hand IS NOT NULL
+  WINDOW in_order AS (PARTITION BY store_id, sku ORDER BY snapshot_date),
+         before AS (PARTITION BY store_id, sku ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING)
+)
+SELECT store_id, sku, min(snapshot_date), max(snapshot_date), arg_max_null(next_count, snapshot_date),
+       count(*), count(*) FILTER (units_on_hand <= 0), min(units_on_hand)
+FROM counts WHERE units_on_hand < 20 GROUP BY store_id, sku, last_fine"""
+
+# Rebuilds the staged sales after every file.
+DAILY_REVENUE_REVISIONS = f"""
+WITH files AS (SELECT DISTINCT file_date FROM raw_sales),
+known AS (
+  SELECT f.file_date, CAST({_utc('sold_at')} AS DATE) AS sale_date, qty,
+         CAST(CAST(qty AS DECIMAL(12,0)) * unit_price - discount AS DECIMAL(38,9)) AS net,
+         row_number() OVER (PARTITION BY f.file_date, transaction_id ORDER BY sold_at DESC NULLS LAST,
+           store_id ASC NULLS LAST, upper({_trim('sku')}) ASC NULLS LAST, qty ASC NULLS LAST,
+           unit_price ASC NULLS LAST, discount ASC NULLS LAST) AS place
+  FROM files f JOIN raw_sales r ON r.file_date <= f.file_date
+  WHERE transaction_id IS NOT NULL AND sku IS NOT NULL
+),
+figures AS (
+  SELECT sale_date, file_date, count(*) AS sales, coalesce(sum(qty), 0) AS units, coalesce(sum(net), 0) AS net
+  FROM known WHERE place = 1 GROUP BY ALL
+),
+grid AS (
+  SELECT d.sale_date, f.file_date, coalesce(sales, 0) AS sales, coalesce(units, 0) AS units, coalesce(net, 0) AS net
+  FROM (SELECT DISTINCT sale_date FROM figures) d CROSS JOIN files f
+  LEFT JOIN figures g ON g.sale_date IS NOT DISTINCT FROM d.sale_date AND g.file_date = f.file_date
+),
+steps AS (
+  SELECT *, lag(sales, 1, 0) OVER w AS s, lag(units, 1, 0) OVER w AS u, coalesce(lag(net) OVER w, 0) AS n
+  FROM grid WINDOW w AS (PARTITION BY sale_date ORDER BY file_date)
+)
+SELECT sale_date, file_date, sales, units, net, net - n FROM steps WHERE sales <> s OR units <> u OR net <> n"""
+
 # Job name -> reference SQL.
 BY_JOB = {
+    "stockout_spells": STOCKOUT_SPELLS,
+    "daily_revenue_revisions": DAILY_REVENUE_REVISIONS,
     "stock_variance": STOCK_VARIANCE,
     "sales_by_product_version": SALES_BY_PRODUCT_VERSION,
     "clean_sales": CLEAN_SALES,
