@@ -17,7 +17,7 @@ import struct
 import zlib
 from base64 import b64decode
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class HashedMap:
     """A literal map from texts to values; Spark's own maps are searched from end to end."""
 
     def __init__(self, entries: dict[str, object], kind: str):
-        self.size = 1 << max(len(entries) * 2, 1).bit_length()
+        self.size = len(entries) // 4 + 1  # few, small buckets: every task unpacks them once
         buckets: list = [None] * self.size
         for key, value in entries.items():
             at = zlib.crc32(key.encode()) % self.size
@@ -56,9 +56,15 @@ class HashedMap:
             buckets[at][key] = value
         self.literal = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), f"array<map<string,{kind}>>")
 
-    def get(self, key: Column) -> Column:
-        """The value of a text, or null."""
-        return F.get(self.literal, (F.crc32(key.cast("binary")) % self.size).cast("int"))[key]
+    def use(self, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+        """An expression that looks up texts with a function from text to value, or null.
+
+        The whole map is part of a query as often as it is named, so it is named once."""
+
+        def get(table: Column, key: Column) -> Column:
+            return F.get(table, (F.crc32(key.cast("binary")) % self.size).cast("int"))[key]
+
+        return _let(self.literal, lambda table: use(partial(get, table)))
 
 
 def _merge_order(ranks: dict[bytes, int]) -> dict[str, int]:
@@ -92,7 +98,7 @@ class BytePairs:
         """The parts of a text that are encoded apart; white space is that of Unicode."""
         return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){self.pattern}"), F.lit(0))
 
-    def _join(self, state: Column) -> Column:
+    def _join(self, rank: Callable[[Column], Column], state: Column) -> Column:
         """Join the neighbours of the lowest rank, or close the state if none may be joined."""
         text = state["text"]
 
@@ -110,40 +116,45 @@ class BytePairs:
         def step(parts: Column) -> Column:
             order = F.transform(
                 F.slice(parts, F.lit(2), F.size(parts) - 2),
-                lambda right, i: self.ranks.get(F.concat(F.get(parts, i), F.substring(right, 2, LONG))),
+                lambda right, i: rank(F.concat(F.get(parts, i), F.substring(right, 2, LONG))),
             )
             return _let(order, lambda o: _let(F.array_min(o), lambda least: joined(parts, o, least)))
 
         found = _let(F.split(text, ">"), step)
         return _let(found, lambda f: F.struct(F.coalesce(f, text).alias("text"), f.isNotNull().alias("open")))
 
-    def fold(self, piece: Column) -> Column:
+    def _fold(self, rank: Callable[[Column], Column], piece: Column) -> Column:
         """The ids of one piece: its own if it is a token, else by joining its bytes."""
-        whole = self.ranks.get(F.concat(F.lit("<"), F.hex(piece.cast("binary"))))
+        whole = rank(F.concat(F.lit("<"), F.hex(piece.cast("binary"))))
         start = F.struct(
             F.regexp_replace(F.hex(piece.cast("binary")), "(..)", "<$1>").alias("text"), F.lit(True).alias("open")
         )
         steps = F.sequence(F.lit(1), F.greatest(F.octet_length(piece) - 1, F.lit(1)))
         parts = F.aggregate(
-            steps, start, lambda s, _: F.when(s["open"], self._join(s)).otherwise(s), lambda s: F.split(s["text"], ">")
+            steps, start, lambda s, _: F.when(s["open"], self._join(rank, s)).otherwise(s), lambda s: F.split(s["text"], ">")
         )
-        found = F.transform(F.array_remove(parts, ""), lambda part: F.shiftright(self.ranks.get(part), 1))
-        return F.coalesce(F.transform(F.when(whole.isNotNull(), F.array(whole)), lambda r: F.shiftright(r, 1)), found)
+        found = F.transform(F.array_remove(parts, ""), lambda part: F.shiftright(rank(part), 1))
+        return _let(whole, lambda w: F.when(w.isNotNull(), F.array(F.shiftright(w, 1))).otherwise(found))
 
     def frequent(self, texts: DataFrame, remembered: int = REMEMBERED) -> HashedMap:
         """The ids of the pieces that occur most often in the ``text`` of a whole table."""
         counts = texts.select(F.explode(self.pieces(F.col("text"))).alias("piece")).groupBy("piece").count()
         most = counts.where(F.octet_length("piece") <= LONGEST).orderBy(F.desc("count"), "piece").limit(remembered)
-        encoded = most.select("piece", self.fold(F.col("piece")).alias("ids")).collect()
+        ids = self.ranks.use(lambda rank: self._fold(rank, F.col("piece")))
+        encoded = most.repartition("piece").select("piece", ids.alias("ids")).collect()
         return HashedMap({row["piece"]: row["ids"] for row in encoded}, "array<int>")
 
     def encode(self, text: Column, known: HashedMap | None = None) -> Column:
         """The ids of a text; an empty array for a null or empty one."""
 
-        def ids(piece: Column) -> Column:
-            return F.coalesce(known.get(piece), self.fold(piece)) if known else self.fold(piece)
+        def with_ranks(rank: Callable[[Column], Column]) -> Column:
+            if known is None:
+                return F.flatten(F.transform(self.pieces(text), lambda p: self._fold(rank, p)))
+            return known.use(
+                lambda ids: F.flatten(F.transform(self.pieces(text), lambda p: F.coalesce(ids(p), self._fold(rank, p))))
+            )
 
-        return F.flatten(F.transform(self.pieces(text), ids))
+        return self.ranks.use(with_ranks)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that tokens stand for, one after the other. Ids without a token add nothing."""
