@@ -27,7 +27,7 @@ LOOKALIKES = {
     "т": "t", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "α": "a", "ε": "e", "ι": "i",
     "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i", "ɑ": "a",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
-}
+}
 _FOLD = str.maketrans(LOOKALIKES)
 #: Signs that only stand for a letter between letters.
 _SIGNS = re.compile(r"(?<![^\W_])[@$]+(?![^\W_])")

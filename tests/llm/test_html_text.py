@@ -7,7 +7,7 @@ from shelfline.llm.html_text import extracted, main_text
 ARTICLE = [
     "A heading", "The first paragraph is long enough to be running text, with several words and a full stop.",
     "Another one follows it with more of the same kind of words, so that the window stays dense & full.", "A short end.",
-]
+]
 BODY = f"<h1>{ARTICLE[0]}</h1><p>{ARTICLE[1]}<p>{ARTICLE[2].replace('&', '&amp;')}</p>\n<p>A  short&#32;<b>e</b>nd.</p>"
 MENU = "<ul class='main-menu'><li><a href=/a>Home</a><li><a href=/b>News</a></ul>"
 

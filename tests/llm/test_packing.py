@@ -63,7 +63,7 @@ def test_pieces_and_ids(spark):
     texts = [
         None, "", "Hello, World.", "it's  don't\n\nÉCOLE ΣΑΣ ΑΣ. İx <|endoftext|> a<|endoftext|>b", "x y\x85z\x1cq",
         "word " * 5000, "日本語 😀 ...", "Same", "Same",
-    ]
+    ]
     docs = spark.createDataFrame([(i % 8, t, "n") for i, t in enumerate(texts)], "doc_id long, text string, length string")
     pieces = packing.tokenized(docs, tokenizer_path(), with_ids=True).checkpoint()
     model = Tokenizer.from_file(tokenizer_path())

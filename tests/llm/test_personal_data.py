@@ -45,7 +45,7 @@ def test_fixed_patterns(spark):
         None, "", "write to a.b@c.example.com_x@y.example, or @no.pe", "1.2.3.4.5.6.7.8 300.1.1.1 007.1.2.3",
         "pay 4111 1111 1111 1111 or 4111-1111-1111-1112 now", "+1 (555) 010-0199 +12 +44 20 7946 0958 x",
         "é😀 4111111111111111 😀 a@b.example", "a" * 50000, "a@b" + ".c" * 4000, "1" * 9000, "a@b.example " * 60, "+1((((" * 200,
-    ]
+    ]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans_of string")
     found = pd.personal_data(docs).select("doc_id", pd.listed(F.col("base")).alias("b")).collect()
     assert {r.doc_id: r.b for r in found} == {i: plain_spans(t) for i, t in enumerate(texts)}

@@ -31,7 +31,7 @@ def test_counts_match_a_plain_reading(spark):
     texts = [
         None, "", " \n\t ", "one", "a b a b a b a b", "x y z\nx y z\n\n \nx y z", "#tag | a|b <i> 100% & $5*",
         "\x0bv\x0cf\r\nend", "nbsp stays é 日本 😀", "a a a a a", prose(1) + "\n" + prose(1), "w " * 30000 + "end",
-    ]
+    ]
     rows = [(i, t, None, None, "x") for i, t in enumerate(texts)]
     found = quality.text_counts(spark.createDataFrame(rows, SCHEMA)).collect()
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
