@@ -36,6 +36,31 @@ def test_all_parts_of_an_article(around, part):
     assert main_text(page) == " ".join([ARTICLE[0], *ARTICLE[1:3], *cells, *ARTICLE[1:3], *references])
 
 
+TALK = "<p>A reader wrote a comment of quite some length, but it is no part of the article.</p>"
+WRAPPED = {
+    "layout class": f"<div class='wrap has-sidebar'>{BODY}</div>",
+    "lacking class": f"<div class='entry no-comments'>{BODY}</div>",
+    "sidebar around everything": f"<div class='page sidebar'><div>{BODY}</div><div class='sidebar'>Links</div></div>",
+    "comments after": f"<div class='with-nav'><div class='post'>{BODY}</div><section class='comments'>{TALK * 9}</section></div>",
+    "plain divs": f"<div><div>{MENU}</div><div>{BODY}</div><div>Imprint</div></div>",
+    "table layout": f"<table><tr><td>{MENU}<td>{BODY}</td></tr></table>",
+    "two articles": f"<article><p>{ARTICLE[1]}</p></article><article>{BODY}</article>",
+    "section": f"<header><h1>Site</h1></header><section>{BODY}</section><footer>f</footer>",
+    "header class": f"<div class='header'><h1>Site</h1></div><div role='main'>{BODY}</div>",
+    "hidden note": f"<div hidden>{TALK}</div><article class='no-ads'>{BODY}<span class='ad'>Buy</span></article>",
+}
+
+
+@pytest.mark.parametrize("layout", WRAPPED)
+def test_whole_article_in_any_layout(layout):
+    assert main_text(f"<html><body>{WRAPPED[layout]}</body></html>") == " ".join(ARTICLE)
+
+
+def test_captions_stay():
+    page = f"<article><p>{ARTICLE[1]}</p><figure><img src=a><figcaption>What it shows</figcaption></figure><p>{ARTICLE[2]}</p></article>"
+    assert main_text(page) == " ".join([ARTICLE[1], "What it shows", ARTICLE[2]])
+
+
 def test_odd_pages(spark):
     long = "word " * 60000
     pages = [None, "", "   ", "no markup at all", "<p>open", "<<<>>>", "<div" * 500, f"<p>{long}</p>", "<div>" * 3000 + "deep"]
