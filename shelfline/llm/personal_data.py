@@ -6,7 +6,8 @@ a form. The words in front of a seed are a lexical pattern; patterns and the val
 after them form a graph, which is scored back and forth: a pattern is as good as the values
 it introduces, and a value as good as the patterns that introduce it. Patterns that end up
 with high confidence mark the values after them that no fixed pattern knows, such as a phone
-number without its country code after "call me on".
+number without its country code after "call me on". These values are seeds in turn: where they
+stand after other words, those can be learned too, until nothing new is found.
 """
 
 from __future__ import annotations
@@ -134,20 +135,9 @@ def _fits(kind: Column, value: Column) -> Column:
     )
 
 
-def discovered(found: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, confidence: float = CONFIDENCE) -> DataFrame:
-    """Spans that learned contexts reveal: ``_key`` and ``_more``, one row per text.
-
-    ``found`` comes from :func:`marked`; it is read several times, so pass a stored table.
-    """
+def _trusted(edges: DataFrame, rounds: int, min_seeds: int, confidence: float) -> DataFrame:
+    """Contexts whose values are mostly of one kind: ``before`` and ``kinds``, by falling trust."""
     other = len(KINDS)
-    # Copies of a text say nothing new: count each (text, place) once.
-    seen = (
-        found.select("_key", F.inline("_seen"))
-        .where("before != ''")
-        .distinct()
-    )
-    # The graph's edges: one per pattern and value, whatever the number of texts.
-    edges = seen.groupBy("before", "value").agg(F.min("kind").alias("kind")).checkpoint()
     # Only contexts with enough seeds can reach the confidence asked for.
     seeds = (
         edges.where(F.col("kind") < other)
@@ -174,25 +164,59 @@ def discovered(found: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEED
         scored = links.join(values, ["value", "as_kind"], "left").withColumn(
             "score", F.when(F.col("known"), F.col("seed")).otherwise(F.col("worth"))
         )
-    trusted = (
+    return (
         scored.groupBy("before", "as_kind")
         .agg((F.sum("score") / (F.count("*") + F.lit(0.5))).alias("trust"))
         .where(F.col("trust") >= confidence)
         .groupBy("before")
-        .agg(F.collect_list(F.struct("trust", (-F.col("as_kind")).alias("k"))).alias("kinds"))
-    )
-    best = F.sort_array(
-        F.filter("kinds", lambda k: _fits(-k["k"], F.col("value"))), asc=False
+        .agg(F.sort_array(F.collect_list(F.struct("trust", (-F.col("as_kind")).alias("k"))), asc=False).alias("kinds"))
+        .checkpoint()
     )
+
+
+def _revealed(values: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The values of no fixed kind that follow a trusted context, with their best fitting kind as ``_best``."""
+    fitting = F.filter("kinds", lambda k: _fits(-k["k"], F.col("value")))
     return (
-        seen.where(F.col("kind") == other)
+        values.where(F.col("kind") == len(KINDS))
         .join(trusted, "before")
-        .withColumn("_k", -F.get(best, F.lit(0))["k"])
-        .where("_k is not null")
+        .withColumn("_best", F.get(fitting, F.lit(0)))
+        .where("_best is not null")
+    )
+
+
+def discovered(found: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, confidence: float = CONFIDENCE) -> DataFrame:
+    """Spans that learned contexts reveal: ``_key`` and ``_more``, one row per text.
+
+    Values that a trusted context reveals become seeds themselves, so that other contexts they
+    occur in can be learned, until no context reveals anything new.
+    ``found`` comes from :func:`marked`; it is read several times, so pass a stored table.
+    """
+    # Copies of a text say nothing new: count each (text, place) once.
+    seen = (
+        found.select("_key", F.inline("_seen"))
+        .where("before != ''")
+        .distinct()
+    )
+    # The graph's edges: one per pattern and value, whatever the number of texts.
+    edges = seen.groupBy("before", "value").agg(F.min("kind").alias("kind")).checkpoint()
+    while True:
+        trusted = _trusted(edges, rounds, min_seeds, confidence)
+        new = _revealed(edges, trusted).groupBy("value").agg((-F.max("_best")["k"]).cast("int").alias("new_kind")).checkpoint()
+        if new.isEmpty():
+            break
+        # A fixed pattern's own kind is the smaller number and stays.
+        edges = (
+            edges.join(new, "value", "left")
+            .select("before", "value", F.least("kind", "new_kind").alias("kind"))
+            .checkpoint()
+        )
+    return (
+        _revealed(seen, trusted)
         .groupBy("_key")
         .agg(
             F.sort_array(
-                F.collect_list(F.struct("start", F.col("_k").cast("int").alias("kind"), "end", "value"))
+                F.collect_list(F.struct("start", (-F.col("_best")["k"]).cast("int").alias("kind"), "end", "value"))
             ).alias("_more")
         )
     )

@@ -63,5 +63,19 @@ def test_contexts_reveal_numbers_without_a_form_of_their_own(spark):
     assert found[3].masked == "Text 3. Please call me on <phone> today"
 
 
+def test_discovered_values_open_further_contexts(spark):
+    local = [f"555 010 77{i:02d}" for i in range(6)]
+    texts = [f"Please call me on +1 (555) 010-01{i:02d} today" for i in range(20)]
+    texts += [f"You can call me on {number} tonight" for number in local[:5]]
+    mobile = [f"Hello, my mobile is {number} as ever" for number in local]
+    # Few of the numbers here are known as phones, so nothing is learned from this context.
+    invoices = [f"We paid invoice number {number} in full" for number in [*local[:3], *(f"900 {i} 4411" for i in range(100, 130))]]
+    rows = list(enumerate(texts + mobile + invoices))
+    found = pd.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in found}
+    assert [spans[len(texts) + i] for i in range(6)] == [[(3, number)] for number in local]
+    assert not any(spans[i] for i in range(len(texts) + len(mobile), len(rows)))
+
+
 def test_empty_table(spark):
     assert pd.personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
