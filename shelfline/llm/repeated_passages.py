@@ -1,9 +1,9 @@
 """Find passages that occur word for word in several documents, with a sparse suffix array.
 
 Of each text's suffixes only those at content-selected positions are kept, about one in
-eleven; a shared passage selects the same positions everywhere. Suffixes are sorted by hashes
-of their first words, and neighbours in that order share the longest beginnings. Each match is
-then extended to the left and right on the texts themselves.
+eleven; a shared passage selects the same positions everywhere. Suffixes are sorted by their
+first words, so that neighbours share the longest beginnings, and once more by the words before
+them. Neighbours that can share enough are extended to the left and right on the texts themselves.
 """
 
 from __future__ import annotations
@@ -17,27 +17,57 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.shared_words import neighbours, only_shared, per_document, places, selected, whole_copies, with_texts
 from shelfline.llm.storage import scratch_tables
-from shelfline.llm.word_hashes import windows, words
+from shelfline.llm.word_hashes import mix, windows, words
 
 LEAST_WORDS = 50
 #: Words at the start of a suffix that must agree before texts are compared.
 BEGINNING = 30
 
 
+def _bounds(n: int) -> np.ndarray:
+    """Where the eight parts of ``n`` words begin and end."""
+    return np.arange(9) * n // 8
+
+
+def _parts(hashes: np.ndarray, first: np.ndarray, step: int, n: int) -> np.ndarray:
+    """A byte for each eighth of the ``n`` words from ``first`` on, forwards or backwards, the
+    nearest first: sorting by it puts those side by side that agree the furthest."""
+    padded = np.concatenate((np.zeros(n, np.uint64), hashes, np.zeros(n, np.uint64)))
+    found = np.zeros(len(first), np.uint64)
+    bounds = _bounds(n)
+    for start, end in zip(bounds, bounds[1:]):
+        part = np.zeros(len(first), np.uint64)
+        for i in range(start, end):
+            part = mix(part + padded[n + first + step * i])
+        found = (found << np.uint64(8)) | (part >> np.uint64(56))
+    return found
+
+
 def _suffixes(least: int, beginning: int):
-    def pick(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def pick(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         keys = windows(hashes, beginning)
         at = selected(hashes, least - beginning + 1)
         at = at[at < len(keys)]
-        long = windows(hashes, least)
-        more = np.zeros(len(at), np.uint64)
-        fits = at < len(long)
-        more[fits] = long[at[fits]]
-        return at, keys[at], more
+        n = least - beginning
+        return at, keys[at], _parts(hashes, at + beginning, 1, n), _parts(hashes, at - 1, -1, n)
 
     return pick
 
 
+def _can_reach(least: int, beginning: int):
+    """Whether two places can share ``least`` words, by the parts after and before their beginnings."""
+    # With so many equal parts, at most so many words agree.
+    most = np.append(_bounds(least - beginning)[1:] - 1, least)
+
+    def agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        apart = a.view(np.uint64) ^ b.view(np.uint64)
+        return most[sum((apart < np.uint64(1 << bits)).astype(np.int64) for bits in range(0, 64, 8))]
+
+    return lambda after_a, after_b, before_a, before_b: (
+        agreeing(after_a, after_b) + agreeing(before_a, before_b) + beginning >= least
+    )
+
+
 def extended(a: np.ndarray, b: np.ndarray, at_a: int, at_b: int) -> tuple[int, int]:
     """How many words agree before and from a pair of positions."""
     n = min(at_a, at_b)
@@ -75,14 +105,17 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     Words are separated by white space and compared as they are. Each document that holds a
     repeated passage has a row for it, with one other document that holds it too; a passage in
-    n documents gives about n rows, not n squared. Where several texts share the first words of
-    a place but go on differently, the one with the longest match is not always a neighbour,
-    so a part can come out shorter than with all pairs compared. Null, empty and shorter texts have none.
+    n documents gives about n rows, not n squared. A place is compared with the texts that agree
+    furthest after it and furthest before it. Where these are two others, and a third agrees
+    less on each side but more in all, a part can come out shorter than with all pairs compared.
+    Null, empty and shorter texts have none.
     """
     with scratch_tables(docs.sparkSession, "repeated-passages") as store:
-        everything = store(places(docs, _suffixes(least, BEGINNING)), "all")
+        everything = store(places(docs, _suffixes(least, BEGINNING), ("after", "before")), "all")
         suffixes = store(only_shared(everything), "suffixes")
-        seeds = neighbours(suffixes).groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("seeds"))
+        close = _can_reach(least, BEGINNING)
+        pairs = neighbours(suffixes, "after", "before", close).union(neighbours(suffixes, "before", "after", close))
+        seeds = pairs.groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("seeds"))
         matches = with_texts(docs, seeds.checkpoint()).mapInArrow(
             _extend(least), "node bigint, first_word bigint, n_words bigint, other bigint"
         )
