@@ -33,14 +33,10 @@ def _parts(hashes: np.ndarray, first: np.ndarray, step: int, n: int) -> np.ndarr
     """A byte for each eighth of the ``n`` words from ``first`` on, forwards or backwards, the
     nearest first: sorting by it puts those side by side that agree the furthest."""
     padded = np.concatenate((np.zeros(n, np.uint64), hashes, np.zeros(n, np.uint64)))
-    found = np.zeros(len(first), np.uint64)
-    bounds = _bounds(n)
-    for start, end in zip(bounds, bounds[1:]):
-        part = np.zeros(len(first), np.uint64)
-        for i in range(start, end):
-            part = mix(part + padded[n + first + step * i])
-        found = (found << np.uint64(8)) | (part >> np.uint64(56))
-    return found
+    around = padded[(n + first)[:, None] + step * np.arange(n)]
+    sums = np.add.reduceat(mix(around + np.arange(n, dtype=np.uint64)), _bounds(n)[:-1], axis=1)
+    shifts = np.arange(56, -1, -8, dtype=np.uint64)
+    return np.bitwise_or.reduce((mix(sums) >> np.uint64(56)) << shifts, axis=1)
 
 
 def _suffixes(least: int, beginning: int):
@@ -57,7 +53,8 @@ def _suffixes(least: int, beginning: int):
 def _can_reach(least: int, beginning: int):
     """Whether two places can share ``least`` words, by the parts after and before their beginnings."""
     # With so many equal parts, at most so many words agree.
-    most = np.append(_bounds(least - beginning)[1:] - 1, least)
+    bounds = _bounds(least - beginning)
+    most = np.append(np.maximum(bounds[1:] - 1, bounds[:-1]), least)
 
     def agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         apart = a.view(np.uint64) ^ b.view(np.uint64)
