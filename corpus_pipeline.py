@@ -27,12 +27,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Documents count as such when they share four fifths of their five-word sequences."""
     groups = ngram_join.similar_groups(docs, words=5, percent=80)
-    leads = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return (
-        docs.join(leads, docs["doc_id"].eqNullSafe(leads["doc_id"]), "left_semi")
-        .dropDuplicates(["doc_id", "text"])
-        .select(*docs.columns)
-    )
+    # Ids in a struct are equal when both are null. Texts are dealt by them once, for both steps.
+    key = F.struct("doc_id").alias("_id")
+    leads = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key).distinct()
+    return docs.select("*", key).join(leads, "_id", "left_semi").dropDuplicates(["_id", "text"]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
